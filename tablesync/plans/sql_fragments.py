@@ -43,13 +43,28 @@ def field(i: int) -> str:
     return trim(f"parts[{i + 1}]")
 
 
-KEPT_LINES = """
+def kept_lines(source: str = "export_lines") -> str:
+    """CTE ``kept``: lines of ``source`` that the lenient and strict dialects keep, with their fields."""
+    return f"""
   kept AS (
     SELECT path, line_no, value, string_split(value, ',') AS parts
-    FROM export_lines
+    FROM {source}
     WHERE NOT starts_with(value, 'id,') AND len(string_split(value, ',')) = 6
   )"""
 
+
+KEPT_LINES = kept_lines()
+
+# Stored lines as a line reader returns them from files written in line order:
+# a trailing CR and a byte-order mark opening the file removed.
+FILE_LINES = """(
+    SELECT l.path, l.line_no,
+      CASE WHEN l.line_no = min(l.line_no) OVER (PARTITION BY l.path)
+           THEN regexp_replace(regexp_replace(l.value, chr(13) || '$', ''), '^' || chr(65279), '')
+           ELSE regexp_replace(l.value, chr(13) || '$', '') END AS value
+    FROM export_lines l
+  )"""
+
 _NAMES = ("id", "name", "age", "city", "department", "salary")
 _INTEGER = ("id", "age", "salary")
 

@@ -6,6 +6,7 @@ large file is read by many tasks.  Schemas are always given, never inferred.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,18 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
 
 
+_SCHEME_AND_AUTHORITY = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def relative_path(spark: SparkSession, file_path, base: str):
-    """Column: a file path from ``_metadata.file_path`` relative to the folder ``base``."""
-    prefix = _qualified(spark, base) + "/"
-    rel = F.when(file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30)).otherwise(file_path)
+    """Column: a file path from ``_metadata.file_path`` relative to the folder ``base``.
+
+    Scheme and authority are compared away (``file:/x`` and ``file:///x`` are the
+    same folder), and percent-escapes are decoded.
+    """
+    prefix = re.sub(_SCHEME_AND_AUTHORITY, "", _qualified(spark, base)) + "/"
+    bare = F.regexp_replace(file_path, _SCHEME_AND_AUTHORITY, "")
+    rel = F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(file_path)
     return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
