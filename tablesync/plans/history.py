@@ -18,8 +18,10 @@ def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-NEWEST_RECORDS_SQL = f"""
-WITH {q.KEPT_LINES},
+def newest_records_sql(source: str = "export_lines") -> str:
+    """Reference SQL of :func:`latest_record_per_id` over the lines of ``source``."""
+    return f"""
+WITH {q.kept_lines(source)},
   records AS (SELECT path, line_no, {q.LENIENT_SELECT} FROM kept),
   dated AS (
     SELECT r.*, f.export_date, f.delivered_at FROM records r JOIN export_files f ON f.path = r.path
@@ -31,3 +33,6 @@ SELECT id, path, line_no, export_date, name, age, city, department, salary FROM
   FROM dated
 ) WHERE rn = 1
 """
+
+
+NEWEST_RECORDS_SQL = newest_records_sql()
