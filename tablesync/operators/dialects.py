@@ -86,6 +86,23 @@ def _passthrough(lines: DataFrame, value_col: str, keep: Sequence[str] | None) -
     return [c for c in lines.columns if c != value_col] if keep is None else list(keep)
 
 
+def _fields_of_kept_lines(
+    lines: DataFrame, width: int, value_col: str, sep: str, header_prefix: str, passthrough: list[str]
+) -> DataFrame:
+    """Kept lines with their trimmed fields ``_f0``.. as columns, each line split once.
+
+    The split and each trimmed field are projected once and then referenced, so
+    Catalyst keeps them as shared projections instead of repeating the work for
+    every use in the typed values.
+    """
+    line = F.col(value_col)
+    staged = lines.select(*passthrough, line.alias("_line"), split_fields(line, sep).alias("_parts"))
+    kept = staged.where(~is_header(F.col("_line"), header_prefix) & (F.size("_parts") == width))
+    return kept.select(
+        *passthrough, "_line", *[trim_field(field(F.col("_parts"), i)).alias(f"_f{i}") for i in range(width)]
+    )
+
+
 def parse_lines_lenient(
     lines: DataFrame,
     schema: StructType = STAFF_SCHEMA,
@@ -100,10 +117,12 @@ def parse_lines_lenient(
     unless ``keep_columns`` names the ones to keep.
     """
     passthrough = _passthrough(lines, value_col, keep_columns)
-    line = F.col(value_col)
-    return lines.where(keeps_line(line, len(schema.fields), sep, header_prefix)).select(
-        *passthrough, *lenient_values(line, schema, sep)
-    )
+    fields = _fields_of_kept_lines(lines, len(schema.fields), value_col, sep, header_prefix, passthrough)
+    values = []
+    for i, f in enumerate(schema.fields):
+        raw = F.col(f"_f{i}")
+        values.append((to_int_prefix(raw).try_cast(f.dataType) if is_integer_type(f.dataType) else raw).alias(f.name))
+    return fields.select(*passthrough, *values)
 
 
 def parse_lines_strict(
@@ -122,15 +141,19 @@ def parse_lines_strict(
     when a caller prunes the integer columns away (``count()`` included).
     """
     passthrough = _passthrough(lines, value_col, keep_columns)
-    line = F.col(value_col)
-    checks = strict_checks(line, schema, sep)
+    fields = _fields_of_kept_lines(lines, len(schema.fields), value_col, sep, header_prefix, passthrough)
     all_ok = F.lit(True)
-    for _, ok in checks:
-        all_ok = all_ok & ok
-    keep = keeps_line(line, len(schema.fields), sep, header_prefix)
-    message = F.concat(F.lit("strict parse failed, malformed integer in line: "), F.substring(line, 1, 300))
-    guarded = F.when(~keep, F.lit(False)).when(all_ok, F.lit(True)).otherwise(F.raise_error(message))
-    return lines.where(guarded).select(*passthrough, *strict_values(line, schema, sep))
+    values = []
+    for i, f in enumerate(schema.fields):
+        raw = F.col(f"_f{i}")
+        if is_integer_type(f.dataType):
+            all_ok = all_ok & is_strict_int(raw)
+            values.append(to_int_strict(raw).cast(f.dataType).alias(f.name))
+        else:
+            values.append(raw.alias(f.name))
+    message = F.concat(F.lit("strict parse failed, malformed integer in line: "), F.substring("_line", 1, 300))
+    guarded = F.when(all_ok, F.lit(True)).otherwise(F.raise_error(message))
+    return fields.where(guarded).select(*passthrough, *values)
 
 
 def csv_tokens(line: Column, schema: StructType = STAFF_CSV_SCHEMA, sep: str = ",") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators import files
 from tablesync.plans import sql_fragments as q
-from tablesync.sources.tables import read_dataset_table
+from tablesync.sources.tables import read_dataset_table, read_line_table
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ SELECT path, 'no_manifest' AS status FROM (SELECT path FROM export_lines EXCEPT
 def file_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: what a lenient load takes and loses, joined to the manifest."""
     return files.file_ingest_report(
-        read_dataset_table(spark, folder, "export_lines"), read_dataset_table(spark, folder, "export_files")
+        read_line_table(spark, folder, "export_lines"), read_dataset_table(spark, folder, "export_files")
     )
 
 

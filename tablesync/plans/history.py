@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.operators import dialects
 from tablesync.plans import sql_fragments as q
 from tablesync.plans.jobs import latest_records
-from tablesync.sources.tables import read_dataset_table
+from tablesync.sources.tables import read_dataset_table, read_line_table
 
 
 def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each id's record from the newest business day, then latest arrival, path and line."""
-    records = dialects.parse_lines_lenient(read_dataset_table(spark, folder, "export_lines"))
+    records = dialects.parse_lines_lenient(read_line_table(spark, folder, "export_lines"))
     return latest_records(records, read_dataset_table(spark, folder, "export_files")).select(
         "id", "path", "line_no", "export_date", "name", "age", "city", "department", "salary"
     )

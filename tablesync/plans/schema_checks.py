@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.operators import schema as schema_ops
 from tablesync.plans import sql_fragments as q
 from tablesync.schemas import declared_struct
-from tablesync.sources.tables import read_dataset_table
+from tablesync.sources.tables import read_dataset_table, read_line_table
 
 
 def declared_schema_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ FROM present a FULL JOIN declared d
 def apply_declared_schema(spark: SparkSession, folder: str) -> DataFrame:
     """JSON record lines bound by field name to the declared 'staff' schema, with a validity flag."""
     declared = declared_struct(read_dataset_table(spark, folder, "schema_fields"), "staff")
-    return schema_ops.bind_json_records(read_dataset_table(spark, folder, "json_lines"), declared)
+    return schema_ops.bind_json_records(read_line_table(spark, folder, "json_lines"), declared)
 
 
 def _json_kind_ok(name: str, integer: bool) -> str:
