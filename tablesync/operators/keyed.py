@@ -130,7 +130,13 @@ def upsert_change_counts(source: DataFrame, target: DataFrame, key: str = "id")
         .join(source.where(F.col(key).isNotNull()).select(key).distinct(), key, "left_anti")
         .agg(F.count(F.lit(1)).alias("target_untouched"))
     )
-    return read.crossJoin(by_action).crossJoin(untouched)
+    columns = [*read.columns, *by_action.columns, *untouched.columns]
+    parts = [
+        part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("bigint").alias(c) for c in columns])
+        for part in (read, by_action, untouched)
+    ]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def orphan_rows(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:

@@ -88,7 +88,7 @@ def job_lenient_ingest(
     """Lines → lenient records bound by name to ``schema``, appended to the landing table.
 
     The landing table is created from the declaration if missing.  A rerun appends
-    the same rows again, as the original load does.
+    the same rows again.
     """
     records = dialects.parse_lines_lenient(read_text_lines(spark, pattern), schema, keep_columns=[])
     ensure_table(spark, landing_table, nullable_copy(schema))

@@ -81,9 +81,9 @@ def test_split_keeps_empty_fields_and_ignores_quotes(spark):
 
 
 def test_trim_strips_the_field_whitespace_set_only(spark):
-    # Made-up padded values: tab, CR, VT, FF, no-break space around text; an em space stays.
-    df = spark.createDataFrame([("\t\r\x0b\x0c\xa0 Ada \xa0",), (" x",), ("",)], "v string")
-    assert [r[0] for r in df.select(trim_field("v")).collect()] == ["Ada", " x", ""]
+    # Made-up padded values: tab, CR, VT, FF, no-break space around text; a leading em space (U+2003) stays.
+    df = spark.createDataFrame([("\t\r\x0b\x0c\xa0 Ada \xa0",), ("\u2003x",), ("",)], "v string")
+    assert [r[0] for r in df.select(trim_field("v")).collect()] == ["Ada", "\u2003x", ""]
 
 
 def test_json_keeps_nulls_and_exact_longs(spark):
