@@ -110,11 +110,9 @@ def _dated(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_steps(files: DataFrame) -> DataFrame:
-    """Step number of each manifest file in arrival order (delivery time, then path).
-
-    The manifest has one row per file, so ranking it is a small job.
-    """
-    return files.select("path", F.row_number().over(Window.orderBy("delivered_at", "path")).alias(STEP))
+    """Step number of each manifest file in arrival order (delivery time, then path)."""
+    ranked = global_rank(files.select("path", "delivered_at"), ["delivered_at", "path"])
+    return ranked.select("path", F.col("rank").alias(STEP))
 
 
 def day_steps(files: DataFrame) -> DataFrame:
@@ -140,19 +138,20 @@ def backfill_by_export_date(
     return apply_in_steps(spark, changes, work, list(BACKFILL_ORDER), stop_after)
 
 
-def global_rank(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Add ``rank``: the 1-based position of each row by ``column`` (unique values), computed in parallel.
+def global_rank(df: DataFrame, columns: str | Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``rank``: the 1-based position of each row by ``columns`` (a unique key), computed in parallel.
 
-    Rows are range-partitioned by ``column``, each partition counts its rows, the
+    Rows are range-partitioned by the key, each partition counts its rows, the
     small table of counts is prefix-summed, and rows are numbered inside their
     partition.  No task sees more than one range.
     """
+    columns = [columns] if isinstance(columns, str) else list(columns)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, column).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *columns).withColumn("_part", F.spark_partition_id())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(column)
+    within = Window.partitionBy("_part").orderBy(*columns)
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn("rank", F.col("_offset") + F.row_number().over(within))
