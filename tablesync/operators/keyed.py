@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.schemas import KEY_COLUMNS, STAFF_COLUMNS, VALUE_COLUMNS
+from tablesync.schemas import KEY_COLUMNS, VALUE_COLUMNS
 
 
 def one_row_per_key(
@@ -180,6 +180,3 @@ def latest_per_key(
     """Each key's greatest record by ``order_by`` (for example business day, arrival, path, line)."""
     return one_row_per_key(records.where(F.col(key).isNotNull()), [key], order_by, columns)
 
-
-def project_staff(df: DataFrame) -> DataFrame:
-    return df.select(*STAFF_COLUMNS)

@@ -23,6 +23,7 @@ from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_table, up
 from tablesync.sinks.tables import (
     Write,
     append_rows,
+    copy_table,
     create_like,
     ensure_table,
     insert_select,
@@ -97,8 +98,6 @@ def job_lenient_ingest(
 
 def job_copy_and_count(spark: SparkSession, source: str, dest: str) -> DataFrame:
     """Replace ``dest`` with a full copy of ``source``, then count ``dest`` (column ``cnt``)."""
-    from tablesync.sinks.tables import copy_table
-
     copy_table(spark, source, dest)
     return read_rows(spark, dest).agg(F.count(F.lit(1)).alias("cnt"))
 

@@ -34,3 +34,27 @@ def test_reject_counts_do_not_double_count(spark, tmp_path):
     ingest.stream_reject_counts(spark, folder, target, cp)
     got = sorted(tuple(r) for r in read_rows(spark, target).collect())
     assert got == [("a.csv", "blank", 1), ("a.csv", "field_count", 1), ("a.csv", "header", 1), ("b.csv", "blank", 1)]
+
+
+def test_a_replayed_batch_replaces_its_own_output(spark, tmp_path):
+    target = str(tmp_path / "t")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    ingest.write_batch_partition(first, target, 0)
+    ingest.write_batch_partition(first.limit(1), target, 1)
+    ingest.write_batch_partition(first, target, 1)
+    got = sorted(tuple(r) for r in ingest.read_batches(spark, target).collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+
+def test_json_feed_stream_splits_records_and_quarantine(spark, tmp_path):
+    from tablesync.schemas import STAFF_SCHEMA
+
+    folder = str(tmp_path / "feeds")
+    # Made-up feed lines: a conforming record, a quoted number, broken JSON and a bare null.
+    _write(folder, "d1/a.jsonl", '{"id": 1, "name": "Ada", "extra": [1]}\n{"id": "2"}\n{broken\nnull\n')
+    target, quarantine, cp = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "cp")
+    ingest.stream_json_feed(spark, folder, STAFF_SCHEMA, target, quarantine, cp)
+    ingest.stream_json_feed(spark, folder, STAFF_SCHEMA, target, quarantine, cp)
+    records = [(r.path, r.id, r.name, r.age) for r in ingest.read_batches(spark, target).collect()]
+    assert records == [("d1/a.jsonl", 1, "Ada", None)]
+    assert sorted(r.value for r in ingest.read_batches(spark, quarantine).collect()) == ['{"id": "2"}', "{broken", "null"]
