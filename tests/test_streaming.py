@@ -57,4 +57,4 @@ def test_json_feed_stream_splits_records_and_quarantine(spark, tmp_path):
     ingest.stream_json_feed(spark, folder, STAFF_SCHEMA, target, quarantine, cp)
     records = [(r.path, r.id, r.name, r.age) for r in ingest.read_batches(spark, target).collect()]
     assert records == [("d1/a.jsonl", 1, "Ada", None)]
-    assert sorted(r.value for r in ingest.read_batches(spark, quarantine).collect()) == ['{"id": "2"}', "{broken", "null"]
+    assert sorted(r.value for r in ingest.read_batches(spark, quarantine).collect()) == sorted(['{"id": "2"}', "{broken", "null"])
