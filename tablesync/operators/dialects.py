@@ -46,6 +46,16 @@ def keeps_line(line: Column, width: int, sep: str = ",", header_prefix: str = HE
     return ~is_header(line, header_prefix) & has_shape(line, width, sep)
 
 
+def drop_header_lines(lines: DataFrame, header_prefix: str = HEADER_PREFIX, value_col: str = "value") -> DataFrame:
+    """Drop every line starting with the header prefix, at any position (case-sensitive, untrimmed)."""
+    return lines.where(~is_header(F.col(value_col), header_prefix))
+
+
+def filter_field_count(lines: DataFrame, width: int = 6, sep: str = ",", value_col: str = "value") -> DataFrame:
+    """Keep only lines that split into exactly ``width`` fields at every separator."""
+    return lines.where(has_shape(F.col(value_col), width, sep))
+
+
 def is_blank(line: Column) -> Column:
     """True when nothing but field whitespace is left after trimming."""
     return F.btrim(line, F.lit(FIELD_WHITESPACE)) == ""

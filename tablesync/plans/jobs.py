@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 from tablesync.operators import dialects, keyed, landing, lines
 from tablesync.operators.schema import bind_json_records
 from tablesync.schemas import KEY_COLUMNS, STAFF_COLUMNS, STAFF_CSV_SCHEMA, STAFF_SCHEMA, nullable_copy
-from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_table, upsert_with_quarantine
+from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_by_key, upsert_with_quarantine
 from tablesync.sinks.tables import (
     Write,
-    append_rows,
+    append_load,
     copy_table,
     create_like,
     ensure_table,
@@ -92,8 +92,7 @@ def job_lenient_ingest(
     the same rows again.
     """
     records = dialects.parse_lines_lenient(read_text_lines(spark, pattern), schema, keep_columns=[])
-    ensure_table(spark, landing_table, nullable_copy(schema))
-    return append_rows(records.to(nullable_copy(schema)), landing_table)
+    return append_load(records, landing_table, nullable_copy(schema))
 
 
 def job_copy_and_count(spark: SparkSession, source: str, dest: str) -> DataFrame:
@@ -110,7 +109,7 @@ def refresh_copy_table(spark: SparkSession, source: str, copy: str) -> int:
 
 def job_sync_keyed(spark: SparkSession, source: str, target: str, keys: Sequence[str] = KEY_COLUMNS) -> SyncReport:
     """Upsert every source row by key into the keyed store; a null key fails it with the target unchanged."""
-    return upsert_table(spark, read_rows(spark, source).select(*STAFF_COLUMNS), target, keys)
+    return upsert_by_key(spark, read_rows(spark, source).select(*STAFF_COLUMNS), target, keys)
 
 
 def job_sync_sql(spark: SparkSession, source: str, target: str, keys: Sequence[str] = KEY_COLUMNS) -> SyncReport:
@@ -221,7 +220,7 @@ def upsert_partial_columns(
     Source rows with a null id are skipped.
     """
     rows = source.where(F.col("id").isNotNull()).select("id", *update_columns)
-    return upsert_table(spark, rows, target, KEY_COLUMNS, update_columns=list(update_columns))
+    return upsert_by_key(spark, rows, target, KEY_COLUMNS, update_columns=list(update_columns))
 
 
 def latest_records(records: DataFrame, files: DataFrame, by_business_day: bool = True) -> DataFrame:
@@ -239,4 +238,4 @@ def latest_records(records: DataFrame, files: DataFrame, by_business_day: bool =
 
 def upsert_latest_wins(spark: SparkSession, latest: DataFrame, target: str) -> SyncReport:
     """Sync the keyed store from one newest record per id, in one commit; nothing is deleted."""
-    return upsert_table(spark, latest.select(*STAFF_COLUMNS), target)
+    return upsert_by_key(spark, latest.select(*STAFF_COLUMNS), target)

@@ -9,7 +9,7 @@ from tablesync.plans import jobs, stepwise
 from tablesync.schemas import STAFF_SCHEMA
 from tablesync.sinks import tables
 from tablesync.sinks.jdbc import create_table_ddl, merge_statement
-from tablesync.sinks.keyed import sync_rules_table, upsert_table
+from tablesync.sinks.keyed import sync_rules_table, upsert_by_key
 
 PAIR = "id long, salary long"
 
@@ -76,10 +76,10 @@ UPSERT_CASES = [
 def test_upsert_cases(spark, tmp_path, case, before, incoming, after):
     target = str(tmp_path / "t")
     tables.overwrite_table(spark.createDataFrame(before, PAIR), target)
-    report = upsert_table(spark, spark.createDataFrame(incoming, PAIR), target)
+    report = upsert_by_key(spark, spark.createDataFrame(incoming, PAIR), target)
     assert _rows(spark, target) == sorted(after, key=str)
     assert report.rows_read == report.rows_written == len(incoming)
-    upsert_table(spark, spark.createDataFrame(incoming, PAIR), target)
+    upsert_by_key(spark, spark.createDataFrame(incoming, PAIR), target)
     assert _rows(spark, target) == sorted(after, key=str)
 
 
@@ -87,7 +87,7 @@ def test_null_key_fails_and_keeps_the_target(spark, tmp_path):
     target = str(tmp_path / "t")
     tables.overwrite_table(spark.createDataFrame([(1, 10)], PAIR), target)
     with pytest.raises(Exception, match="null key"):
-        upsert_table(spark, spark.createDataFrame([(None, 5), (2, 20)], PAIR), target)
+        upsert_by_key(spark, spark.createDataFrame([(None, 5), (2, 20)], PAIR), target)
     assert _rows(spark, target) == [(1, 10)]
 
 
