@@ -84,14 +84,6 @@ def strict_checks(line: Column, schema: StructType = STAFF_SCHEMA, sep: str = ",
     ]
 
 
-def strict_values(line: Column, schema: StructType = STAFF_SCHEMA, sep: str = ",") -> list[Column]:
-    out = []
-    for f, raw in zip(schema.fields, trimmed_fields(line, schema, sep)):
-        value = to_int_strict(raw).cast(f.dataType) if is_integer_type(f.dataType) else raw
-        out.append(value.alias(f.name))
-    return out
-
-
 def _passthrough(lines: DataFrame, value_col: str, keep: Sequence[str] | None) -> list[str]:
     return [c for c in lines.columns if c != value_col] if keep is None else list(keep)
 

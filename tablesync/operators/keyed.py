@@ -112,6 +112,38 @@ def upsert_plan(
     return joined.select(key, action.alias("action"), "versions")
 
 
+def column_changes(
+    source: DataFrame,
+    target: DataFrame,
+    key: str = "id",
+    value_columns: Sequence[str] = VALUE_COLUMNS,
+) -> DataFrame:
+    """For each key a sync would update and whose source rows agree, the columns it would change.
+
+    Keys with several distinct source rows have no fixed winner and are left out
+    (``landing.key_conflicts`` lists them); new keys are inserts, not changes.
+    """
+    cols = [key, *value_columns]
+    single = (
+        source.where(F.col(key).isNotNull())
+        .select(*cols)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_versions"), F.max(F.struct(*value_columns)).alias("_row"))
+        .where(F.col("_versions") == 1)
+    )
+    current = target.select(key, F.struct(*value_columns).alias("_current"))
+    changed = [
+        (c, ~F.col("_row").getField(c).eqNullSafe(F.col("_current").getField(c))) for c in value_columns
+    ]
+    names = F.array_compact(F.array(*[F.when(flag, F.lit(c)) for c, flag in changed]))
+    return (
+        single.join(current, key)
+        .select(key, names.alias("changed_columns"))
+        .where(F.size("changed_columns") > 0)
+    )
+
+
 def upsert_change_counts(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     """One-row summary of what a keyed sync of ``source`` into ``target`` would do."""
     plan = upsert_plan(source, target, key)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.operators import dialects
 from tablesync.plans import sql_fragments as q
+from tablesync.operators.keyed import rows_equal
 from tablesync.plans.jobs import latest_records
+from tablesync.schemas import VALUE_COLUMNS
 from tablesync.sources.tables import read_dataset_table, read_line_table
 
 
@@ -36,3 +39,50 @@ SELECT id, path, line_no, export_date, name, age, city, department, salary FROM
 
 
 NEWEST_RECORDS_SQL = newest_records_sql()
+
+
+def arrival_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose synced row depends on the order: arrival order versus newest business day.
+
+    For each id, the record that a replay in arrival order leaves (latest delivery,
+    path, line) is compared with the one that newest-day-wins keeps; ids where the
+    two differ in any value are listed with both files and days.  These are the ids
+    a late or re-delivered file of an older day would overwrite.
+    """
+    records = dialects.parse_lines_lenient(read_line_table(spark, folder, "export_lines"))
+    files = read_dataset_table(spark, folder, "export_files").select("path", "export_date", "delivered_at")
+    dated = records.where(F.col("id").isNotNull()).join(files, "path")
+    newest_day = F.max(F.struct("export_date", "delivered_at", "path", "line_no", *VALUE_COLUMNS)).alias("d")
+    last_arrival = F.max(F.struct("delivered_at", "path", "line_no", "export_date", *VALUE_COLUMNS)).alias("a")
+    both = dated.groupBy("id").agg(newest_day, last_arrival)
+    same = rows_equal([F.col(f"d.{c}") for c in VALUE_COLUMNS], [F.col(f"a.{c}") for c in VALUE_COLUMNS])
+    return both.where(~same).select(
+        "id",
+        F.col("d.path").alias("newest_day_path"),
+        F.col("d.export_date").alias("newest_day"),
+        F.col("a.path").alias("last_arrival_path"),
+        F.col("a.export_date").alias("last_arrival_day"),
+    )
+
+
+ORDER_DEPENDENT_IDS_SQL = f"""
+WITH {q.KEPT_LINES},
+  records AS (SELECT path, line_no, {q.LENIENT_SELECT} FROM kept),
+  dated AS (
+    SELECT r.*, f.export_date, f.delivered_at FROM records r JOIN export_files f ON f.path = r.path
+    WHERE r.id IS NOT NULL
+  ),
+  by_day AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_date DESC, delivered_at DESC,
+                                                path DESC, line_no DESC) AS rn FROM dated) WHERE rn = 1
+  ),
+  by_arrival AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, path DESC,
+                                                line_no DESC) AS rn FROM dated) WHERE rn = 1
+  )
+SELECT d.id, d.path AS newest_day_path, d.export_date AS newest_day, a.path AS last_arrival_path,
+  a.export_date AS last_arrival_day
+FROM by_day d JOIN by_arrival a ON a.id = d.id
+WHERE d.name IS DISTINCT FROM a.name OR d.age IS DISTINCT FROM a.age OR d.city IS DISTINCT FROM a.city
+   OR d.department IS DISTINCT FROM a.department OR d.salary IS DISTINCT FROM a.salary
+"""

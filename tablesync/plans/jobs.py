@@ -78,11 +78,6 @@ def job_strict_ingest(spark: SparkSession, pattern: str, target: str, schema: St
     return truncate_load(parsed, target, schema)
 
 
-def lenient_records(spark: SparkSession, pattern: str, schema: StructType = STAFF_SCHEMA, base: str | None = None):
-    """Lenient records of every line of the matching files, with the file path."""
-    return dialects.parse_lines_lenient(read_text_lines(spark, pattern, base=base), schema)
-
-
 def job_lenient_ingest(
     spark: SparkSession, pattern: str, landing_table: str, schema: StructType = STAFF_SCHEMA
 ) -> int:

@@ -209,6 +209,27 @@ FROM per_id
 """
 
 
+def sync_column_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyed store id that a landing sync would update (landing rows agreeing), the columns that change."""
+    return keyed.column_changes(_landing(spark, folder), _keyed(spark, folder))
+
+
+def _changed(c: str) -> str:
+    return f"CASE WHEN s.{c} IS DISTINCT FROM k.{c} THEN '{c}' END"
+
+
+_CHANGED_LIST = f"list_filter([{', '.join(_changed(c) for c in STAFF_COLUMNS[1:])}], lambda x: x IS NOT NULL)"
+
+COLUMN_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT {_COLS} FROM staff_landing WHERE id IS NOT NULL),
+single AS (SELECT id FROM d GROUP BY id HAVING count(*) = 1),
+s AS (SELECT d.* FROM d JOIN single ON single.id = d.id)
+SELECT s.id, {_CHANGED_LIST} AS changed_columns
+FROM s JOIN keyed_store k ON k.id = s.id
+WHERE len({_CHANGED_LIST}) > 0
+"""
+
+
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of rows read, inserts, updates and untouched ids of a keyed sync."""
     return keyed.upsert_change_counts(_landing(spark, folder), _keyed(spark, folder))

@@ -27,10 +27,12 @@ CASES = [
     (landing_checks.reconcile_stores, landing_checks.STORE_DIFFERENCES_SQL),
     (landing_checks.upsert_plan, landing_checks.SYNC_ACTIONS_SQL),
     (landing_checks.upsert_change_counts, landing_checks.SYNC_SUMMARY_SQL),
+    (landing_checks.sync_column_changes, landing_checks.COLUMN_CHANGES_SQL),
     (schema_checks.declared_schema_types, schema_checks.DECLARED_COLUMN_TYPES_SQL),
     (schema_checks.declared_schema_conformance, schema_checks.SCHEMA_CONFORMANCE_SQL),
     (schema_checks.apply_declared_schema, schema_checks.JSON_BINDING_SQL),
     (history.latest_record_per_id, history.NEWEST_RECORDS_SQL),
+    (history.arrival_order_conflicts, history.ORDER_DEPENDENT_IDS_SQL),
 ]
 
 
