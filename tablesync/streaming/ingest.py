@@ -19,7 +19,7 @@ deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,64 +209,52 @@ def stream_skip_redelivered(
     return run_to_end(arriving, lambda w: w.foreachBatch(publish), checkpoint)
 
 
-VERSION_COLUMNS = ("_v_export_date", "_v_delivered_at", "_v_path", "_v_line_no")
+VERSION_ORDER = ("export_date", "delivered_at", "path", "line_no")
 
 
 def stream_upsert_keyed(
     spark: SparkSession,
     folder: str,
     manifest: DataFrame,
-    target: str,
+    changes: str,
     checkpoint: str,
     schema: StructType = STAFF_SCHEMA,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep a keyed store current from arriving export files; an older business day never wins.
 
-    The store keeps, per id, the version key (export day, arrival, path, line) of
-    the record it holds; starting rows have none and lose to any record.  Each
-    batch takes its newest record per id, applies it only where it beats the
-    stored version, and replaces the store in one commit, so replaying a batch
-    changes nothing.  ``target`` must already hold the starting rows and the
-    version columns (see :func:`prepare_versioned_store`).
+    Each micro-batch commits only its own newest record per id, with the record's
+    version key (export day, arrival, path, line), as partition ``batch_id`` of the
+    ``changes`` log, so a batch costs what the batch holds rather than the whole
+    store, and a replayed batch replaces its own partition.  The store's state is
+    the starting rows plus all committed changes, each id's greatest version
+    winning (:func:`keyed_state`): the same as applying every record only when it
+    beats all records applied before, whatever the batch boundaries.
     """
     arriving = file_lines_stream(spark, folder, max_files_per_trigger, with_position=True)
+    order = list(VERSION_ORDER)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         records = dialects.parse_lines_lenient(_positions(batch), schema).where(F.col("id").isNotNull())
         dated = records.join(manifest.select("path", "export_date", "delivered_at"), "path")
-        order = ["export_date", "delivered_at", "path", "line_no"]
         newest = keyed.one_row_per_key(dated, ["id"], order, columns=["id", *order, *STAFF_COLUMNS[1:]])
-        incoming = newest.select(
-            *STAFF_COLUMNS, *[F.col(o).alias(v) for o, v in zip(order, VERSION_COLUMNS)]
-        )
-        current = read_rows(s, target)
-        stored = F.struct(*[F.col(f"_cur.{v}") for v in VERSION_COLUMNS])
-        offered = F.struct(*[F.col(f"_new.{v}") for v in VERSION_COLUMNS])
-        winners = (
-            incoming.alias("_new")
-            .join(current.alias("_cur"), "id", "left")
-            .where(F.col("_cur._v_export_date").isNull() | (offered > stored))
-            .select("id", *[F.col(f"_new.{c}").alias(c) for c in (*STAFF_COLUMNS[1:], *VERSION_COLUMNS)])
-        )
-        merged = keyed.merge_by_key(current, winners, ["id"])
-        write_together(s, [Write(merged, target, "overwrite")])
+        write_batch_partition(newest.select(*STAFF_COLUMNS, *order), changes, batch_id)
 
     return run_to_end(arriving, lambda w: w.foreachBatch(publish), checkpoint)
 
 
-def prepare_versioned_store(start: DataFrame, target: str) -> None:
-    """Write the starting keyed store with empty version columns, as :func:`stream_upsert_keyed` expects."""
-    typed = {
-        "_v_export_date": "date",
-        "_v_delivered_at": "timestamp",
-        "_v_path": "string",
-        "_v_line_no": "bigint",
-    }
-    versioned = start.select(*STAFF_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in typed.items()])
-    write_together(start.sparkSession, [Write(versioned, target, "overwrite")])
+def keyed_state(spark: SparkSession, start: DataFrame, changes: str) -> DataFrame:
+    """The keyed store after the committed changes: each id's newest version, else its starting row.
 
-
-def keyed_rows(spark: SparkSession, target: str, columns: Sequence[str] = STAFF_COLUMNS) -> DataFrame:
-    return read_rows(spark, target).select(*columns)
+    Starting rows carry no version and lose to any change.  One aggregation, with a
+    partial step, so an id with many changes is combined before the shuffle.
+    """
+    if not table_exists(spark, changes):
+        return start.select(*STAFF_COLUMNS)
+    committed = read_batches(spark, changes).select(*STAFF_COLUMNS, *VERSION_ORDER)
+    base = start.select(
+        *STAFF_COLUMNS, *[F.lit(None).cast(committed.schema[c].dataType).alias(c) for c in VERSION_ORDER]
+    )
+    return keyed.one_row_per_key(
+        base.unionByName(committed), ["id"], list(VERSION_ORDER), columns=list(STAFF_COLUMNS)
+    )

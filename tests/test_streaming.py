@@ -58,3 +58,25 @@ def test_json_feed_stream_splits_records_and_quarantine(spark, tmp_path):
     records = [(r.path, r.id, r.name, r.age) for r in ingest.read_batches(spark, target).collect()]
     assert records == [("d1/a.jsonl", 1, "Ada", None)]
     assert sorted(r.value for r in ingest.read_batches(spark, quarantine).collect()) == sorted(['{"id": "2"}', "{broken", "null"])
+
+
+def test_keyed_stream_never_lets_an_older_day_win(spark, tmp_path):
+    import datetime as dt
+
+    from tablesync.schemas import STAFF_SCHEMA
+
+    folder, changes, cp = str(tmp_path / "in"), str(tmp_path / "changes"), str(tmp_path / "cp")
+    manifest = spark.createDataFrame(
+        [("new.csv", dt.date(2025, 2, 1), dt.datetime(2025, 2, 2)),
+         ("late_old.csv", dt.date(2025, 1, 1), dt.datetime(2025, 3, 1))],
+        "path string, export_date date, delivered_at timestamp",
+    )
+    start = spark.createDataFrame([(1, "start", 1, "c", "d", 0), (2, "kept", 1, "c", "d", 0)], STAFF_SCHEMA)
+    # Made-up files: the newer day arrives first, a late file of an older day after it.
+    _write(folder, "new.csv", "1,newer,30,c,d,10\n1,newest line,30,c,d,11\n")
+    ingest.stream_upsert_keyed(spark, folder, manifest, changes, cp)
+    _write(folder, "late_old.csv", "1,older,30,c,d,5\n3,fresh,30,c,d,7\n")
+    ingest.stream_upsert_keyed(spark, folder, manifest, changes, cp)
+    ingest.stream_upsert_keyed(spark, folder, manifest, changes, cp)
+    got = {r.id: (r.name, r.salary) for r in ingest.keyed_state(spark, start, changes).collect()}
+    assert got == {1: ("newest line", 11), 2: ("kept", 0), 3: ("fresh", 7)}
