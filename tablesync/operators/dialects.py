@@ -75,15 +75,42 @@ def lenient_values(line: Column, schema: StructType = STAFF_SCHEMA, sep: str = "
     return out
 
 
-def strict_checks(line: Column, schema: StructType = STAFF_SCHEMA, sep: str = ",") -> list[tuple[str, Column]]:
-    """``(field name, passes)`` for every integer field of a line that has the right shape."""
+def with_fields(
+    lines: DataFrame,
+    width: int = 6,
+    value_col: str = "value",
+    sep: str = ",",
+    header_prefix: str = HEADER_PREFIX,
+) -> DataFrame:
+    """All lines, with ``_keep`` (the shared shape rule) and trimmed fields ``_f0``.. added.
+
+    Each line is split once; fields beyond a line's length are null.  Typed values
+    are then built from the field columns with :func:`lenient_from_fields` and
+    :func:`strict_ok_from_fields`.
+    """
+    line = F.col(value_col)
+    staged = lines.withColumn("_parts", split_fields(line, sep))
+    staged = staged.withColumn("_keep", ~is_header(line, header_prefix) & (F.size("_parts") == width))
+    return staged.select(
+        *[c for c in staged.columns if c != "_parts"],
+        *[trim_field(field(F.col("_parts"), i)).alias(f"_f{i}") for i in range(width)],
+    )
+
+
+def lenient_from_fields(schema: StructType = STAFF_SCHEMA) -> list[Column]:
+    """Lenient typed values from the ``_f<i>`` field columns of :func:`with_fields`."""
     return [
-        (f.name, is_strict_int(raw))
-        for f, raw in zip(schema.fields, trimmed_fields(line, schema, sep))
-        if is_integer_type(f.dataType)
+        (to_int_prefix(F.col(f"_f{i}")).try_cast(f.dataType) if is_integer_type(f.dataType) else F.col(f"_f{i}"))
+        .alias(f.name)
+        for i, f in enumerate(schema.fields)
     ]
 
 
+def strict_ok_from_fields(schema: StructType = STAFF_SCHEMA) -> list[tuple[str, Column]]:
+    """``(field name, passes the strict rule)`` for the integer fields among ``_f<i>``."""
+    return [(f.name, is_strict_int(F.col(f"_f{i}"))) for i, f in enumerate(schema.fields) if is_integer_type(f.dataType)]
+
+
 def _passthrough(lines: DataFrame, value_col: str, keep: Sequence[str] | None) -> list[str]:
     return [c for c in lines.columns if c != value_col] if keep is None else list(keep)
 
