@@ -125,6 +125,8 @@ def test_typed_csv_rules(spark, tmp_path):
     _write(folder, "one.csv", 'h\n1,"Lu",+7,"Paris, FR",x,"a""b"\n 2,  pad ,3,c,d,0x1A\n9,n\n\n   \n1,a,2,b,c,3,extra\n',
            newline="\r\n")
     _write(folder, "two.csv", "1,first line is lost,1,a,b,1\n2,kept,2,a,b,2147483648\n")
+    _write(folder, "header_only.csv", "id,name,age,city,department,salary\n")
+    _write(folder, "empty.csv", "")
     rows = read_csv_typed(spark, folder).collect()
     by = {(r.id, r.name): r for r in rows}
     assert by[(1, "Lu")].age == 7 and by[(1, "Lu")].city == "Paris, FR" and by[(1, "Lu")].salary is None
