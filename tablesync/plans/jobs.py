@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators import dialects, keyed, landing, lines
+from tablesync.operators import dialects, hooks, keyed, landing, lines
 from tablesync.operators.schema import bind_json_records
 from tablesync.schemas import KEY_COLUMNS, STAFF_COLUMNS, STAFF_CSV_SCHEMA, STAFF_SCHEMA, nullable_copy
 from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_by_key, upsert_with_quarantine
@@ -68,25 +68,46 @@ def job_csv_ingest(
     return overwrite_table(rows, target)
 
 
-def job_strict_ingest(spark: SparkSession, pattern: str, target: str, schema: StructType = STAFF_SCHEMA) -> int:
+def job_strict_ingest(
+    spark: SparkSession,
+    pattern: str,
+    target: str,
+    schema: StructType = STAFF_SCHEMA,
+    record_fn: Callable[[str], dict | None] | None = None,
+) -> int:
     """Lines → strictly parsed rows, replacing the target (created from ``schema`` if missing).
 
     Any kept line with a malformed integer fails the job and the target keeps its
-    previous rows, or stays absent.
+    previous rows, or stays absent.  ``record_fn``, a Python function from a line
+    to a dict (or None to drop it), replaces the built-in strict dialect; an
+    exception it raises fails the job the same way.
     """
-    parsed = dialects.parse_lines_strict(read_text_lines(spark, pattern), schema, keep_columns=[])
+    lines = read_text_lines(spark, pattern)
+    if record_fn is None:
+        parsed = dialects.parse_lines_strict(lines, schema, keep_columns=[])
+    else:
+        parsed = hooks.map_lines_records(lines, record_fn, schema)
     return truncate_load(parsed, target, schema)
 
 
 def job_lenient_ingest(
-    spark: SparkSession, pattern: str, landing_table: str, schema: StructType = STAFF_SCHEMA
+    spark: SparkSession,
+    pattern: str,
+    landing_table: str,
+    schema: StructType = STAFF_SCHEMA,
+    transform: hooks.LineToJson | None = None,
 ) -> int:
     """Lines → lenient records bound by name to ``schema``, appended to the landing table.
 
     The landing table is created from the declaration if missing.  A rerun appends
-    the same rows again.
+    the same rows again.  ``transform``, a line → JSON text (or null) hook, replaces
+    the built-in lenient dialect; its records are bound by field name.
     """
-    records = dialects.parse_lines_lenient(read_text_lines(spark, pattern), schema, keep_columns=[])
+    lines = read_text_lines(spark, pattern)
+    if transform is None:
+        records = dialects.parse_lines_lenient(lines, schema, keep_columns=[])
+    else:
+        records = hooks.transform_lines_json(lines, transform, nullable_copy(schema))
     return append_load(records, landing_table, nullable_copy(schema))
 
 
