@@ -80,3 +80,30 @@ def test_keyed_stream_never_lets_an_older_day_win(spark, tmp_path):
     ingest.stream_upsert_keyed(spark, folder, manifest, changes, cp)
     got = {r.id: (r.name, r.salary) for r in ingest.keyed_state(spark, start, changes).collect()}
     assert got == {1: ("newest line", 11), 2: ("kept", 0), 3: ("fresh", 7)}
+
+
+def test_redelivery_is_detected_across_many_file_splits(spark, tmp_path):
+    import datetime as dt
+
+    folder, target, seen, cp = (str(tmp_path / n) for n in ("in", "out", "seen", "cp"))
+    # Made-up export lines, long enough to span many 1 KB splits.
+    body = [f"{i},Name{i},30,City,Dept,{1000 + i}" for i in range(1, 400)]
+    _write(folder, "orig.csv", "\n".join(body) + "\n")
+    _write(folder, "resend.csv", "\n".join(body) + "\n")
+    swapped = body[:200] + [body[201], body[200]] + body[202:]
+    _write(folder, "other.csv", "\n".join(swapped) + "\n")
+    manifest = spark.createDataFrame(
+        [("orig.csv", dt.datetime(2025, 1, 1)), ("resend.csv", dt.datetime(2025, 1, 2)),
+         ("other.csv", dt.datetime(2025, 1, 3))],
+        "path string, delivered_at timestamp",
+    )
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        ingest.stream_skip_redelivered(spark, folder, manifest, target, seen, cp)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    from collections import Counter
+
+    got = Counter(r.path for r in ingest.read_batches(spark, target).collect())
+    assert got == Counter({"orig.csv": 399, "other.csv": 399})
