@@ -1,13 +1,19 @@
 """Upserts applied in ordered, separately committed steps, resumable after a stop.
 
 A step is one export file (replay in arrival order), one business day (backfill)
-or one bounded batch of ids (a sync in batches).  Rewriting the whole store at
-every step would cost the store's size times the number of steps, so the steps'
-change sets are computed once, by one distributed job, into a staging table
-partitioned by step.  Committing step *k* moves that one partition folder into the
-applied-changes log: a single rename, so a step is either fully applied or not at
-all, and a commit costs no data movement.  The store's state is the starting rows plus the applied changes, newest
-first: one aggregation.  A run that stops resumes after its last committed step.
+or one bounded batch of ids (a sync in batches).
+
+For replay and backfill, rewriting the whole store at every step would cost the
+store's size times the number of steps.  So the steps' change sets are computed
+once, by one distributed job, into a staging table partitioned by step.
+Committing step *k* moves that one partition folder into the applied-changes log.
+It is a single rename, so a step is either fully applied or not at all, and a
+commit moves no data.  The store's state is the starting rows plus the applied
+changes, newest first: one aggregation.  A run that stops resumes after its last
+committed step.
+
+A sync in batches writes into its target table itself: each batch is merged into
+the target and recorded in a progress table, and the two are published together.
 """
 
 from __future__ import annotations
