@@ -2,7 +2,7 @@
 
 The file source remembers in its checkpoint which files it has taken, so a
 restarted query picks up exactly the files it has not processed; a file is never
-split across micro-batches.  Output is exactly-once in one of two ways:
+split across micro-batches.  Output is exactly-once in one of three ways:
 
 * plain appends go to Spark's file sink, whose metadata log publishes a batch's
   files only when the batch commits (readers of the folder see committed batches
@@ -10,7 +10,9 @@ split across micro-batches.  Output is exactly-once in one of two ways:
 * steps that write several tables or keep table state run in ``foreachBatch``
   and write each batch into its own ``batch_id`` partition with dynamic partition
   overwrite, so a batch replayed after a crash replaces its earlier partial output
-  instead of adding to it.
+  instead of adding to it;
+* running aggregates keep their state in the checkpoint's state store and
+  replace the complete result table on every batch, which is idempotent too.
 
 ``trigger(availableNow=True)`` processes everything that has arrived and stops,
 which turns the same query into an incremental batch job; a long-running
