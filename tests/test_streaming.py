@@ -107,3 +107,19 @@ def test_redelivery_is_detected_across_many_file_splits(spark, tmp_path):
 
     got = Counter(r.path for r in ingest.read_batches(spark, target).collect())
     assert got == Counter({"orig.csv": 399, "other.csv": 399})
+
+
+def test_a_batch_that_crashed_after_writing_is_replaced_on_restart(spark, tmp_path):
+    from tablesync.schemas import STAFF_SCHEMA
+
+    folder = str(tmp_path / "feeds")
+    _write(folder, "d1/a.jsonl", '{"id": 1, "name": "Ada"}\n{"id": 2, "name": "Bo"}\n')
+    target, quarantine, cp = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "cp")
+    # Made-up partial output of an attempt of batch 0 that died before its commit.
+    stale = spark.createDataFrame([("d1/a.jsonl", 1, "Ada", None, None, None, None)],
+                                  "path string, id long, name string, age long, city string, "
+                                  "department string, salary long")
+    ingest.write_batch_partition(stale, target, 0)
+    ingest.stream_json_feed(spark, folder, STAFF_SCHEMA, target, quarantine, cp)
+    got = sorted((r.id, r.name) for r in ingest.read_batches(spark, target).collect())
+    assert got == [(1, "Ada"), (2, "Bo")]
