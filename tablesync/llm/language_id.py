@@ -22,7 +22,7 @@ CENTROIDS, TURNS = 4, 10
 LEAST_SHARE = 0.1
 #: A text is rejected when its nearest centroid is less similar than this share of what a
 #: hundredth of the training texts of that language fall below.
-REJECTED_SHARE = 0.4
+REJECTED_SHARE = 0.25
 #: Texts handled at once.
 TEXTS = 512
 
