@@ -37,12 +37,10 @@ def not_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id`` and token ids of every document, and whether they decode to its text."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS)
-    tokens = docs.select("doc_id", "text", byte_pairs.encoder(path)("text").alias("tokens")).select("doc_id", "text", "tokens.*")
-    decoded = byte_pairs.decoder(path)("ids", "offsets")
-    same = decoded == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "ids", "offsets", F.expr("octet_length(ids) div 4").alias("n_tokens"), same.alias("decodes"))
+    """``doc_id``, token ids and their offsets of every document, and the text as decoded from them."""
+    tokens = byte_pairs.round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS))
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return tokens.select("doc_id", n_tokens, "ids", "offsets", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from math import isqrt
@@ -234,9 +234,26 @@ def decoder(path: str) -> Callable[[Column, Column], Column]:
 
 
 def round_trip(documents: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, the token ids, their offsets and the decoded bytes of every document."""
-    rows = documents.select("doc_id", encoder(path)("text").alias("tokens")).select("doc_id", "tokens.*")
-    return rows.withColumn("decoded", decoder(path)("ids", "offsets"))
+    """``doc_id``, ``ids``, ``offsets`` and the ``decoded`` bytes of every document.
+
+    As ``encoder`` and ``decoder`` give them, but in one pass that hands results on block by
+    block, since tokens take more room than text.
+    """
+
+    def both(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(path)
+        for part in parts:
+            first = 0
+            for block in text_blocks(part["text"]):
+                ids = pairs.encode(block)
+                offsets = [pairs.offsets(x) for x in ids]
+                found = {"ids": [x.tobytes() for x in ids], "offsets": [x.tobytes() for x in offsets]}
+                found["decoded"] = [pairs.decode(x, y) for x, y in zip(ids, offsets, strict=True)]
+                yield pd.DataFrame({"doc_id": part["doc_id"].iloc[first : first + len(block)].to_numpy(), **found})
+                first += len(block)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInPandas(both, f"doc_id {kind}, ids binary, offsets binary, decoded binary")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
