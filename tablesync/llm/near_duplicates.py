@@ -31,8 +31,9 @@ from tablesync.llm.words import mixed, rolling, shingle_sets
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths of the union.
 SIMILAR_PERCENT = 80
-#: Keys of a document. At 80 % similarity each is shared with a chance of about a half.
-KEYS = 96
+#: Keys of a document. Sets of up to two more shingles use all of theirs and miss no link; for
+#: longer ones at exactly 80 % similarity, the chance to share none is about 3e-12.
+KEYS = 64
 #: Shingles that one task searches at once; larger groups of candidates are split.
 TASK_SHINGLES = 4_000_000
 #: Weight of the merge against the probes when short lists are told from long ones.
