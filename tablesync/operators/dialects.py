@@ -197,7 +197,7 @@ def csv_tokens(line: Column, schema: StructType = STAFF_CSV_SCHEMA, sep: str = "
 
 def csv_field_count(line: Column, sep: str = ",") -> Column:
     """Number of fields when splitting at separators outside double-quoted text."""
-    unquoted = F.regexp_replace(strip_line_end(line), '"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(strip_line_end(line), '"[^"]*"', "")
     return F.size(split_fields(unquoted, sep))
 
 

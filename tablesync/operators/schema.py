@@ -36,11 +36,17 @@ def bind_json_records(lines: DataFrame, schema: StructType, value_col: str = "va
     A line conforms when, ignoring surrounding whitespace, it is one JSON object
     in which each declared field is absent, null, or of the declared kind: an
     integer field a JSON integer within 64 bits, a text field a JSON string.
-    Other keys are ignored.  Non-conforming lines get ``valid`` false and nulls.
+    Other keys are ignored, and of a repeated key one value is bound; for that, the
+    session's ``spark.sql.variant.allowDuplicateKeys`` is switched on.  Non-conforming
+    lines get ``valid`` false and nulls.
     """
-    parsed = F.try_parse_json(F.btrim(F.col(value_col), F.lit(FIELD_WHITESPACE)))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.btrim(F.col(value_col), F.lit(FIELD_WHITESPACE))
+    # The parser stops after the first value. Text behind it would break the array or the object around it.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     passthrough = [c for c in lines.columns if c != value_col]
-    staged = lines.select(*passthrough, parsed.alias("_v"))
+    staged = lines.select(*passthrough, F.when(alone, F.try_variant_get(inside, "$.value", "variant")).alias("_v"))
     v = F.col("_v")
     valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     values = []

@@ -116,9 +116,16 @@ def _dated(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_steps(files: DataFrame) -> DataFrame:
-    """Step number of each manifest file in arrival order (delivery time, then path)."""
-    ranked = global_rank(files.select("path", "delivered_at"), ["delivered_at", "path"])
-    return ranked.select("path", F.col("rank").alias(STEP))
+    """Step number of each manifest file in arrival order (delivery time, then path).
+
+    Files are numbered inside their delivery day; the files of earlier days come first.
+    """
+    days = files.select("path", "delivered_at", F.floor(F.unix_micros("delivered_at") / 86_400_000_000).alias("_day"))
+    sizes = days.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")
+    in_day = F.row_number().over(Window.partitionBy("_day").orderBy("delivered_at", "path"))
+    numbered = days.withColumn("_in_day", in_day).join(sizes.select("_day", before.alias("_before")), "_day")
+    return numbered.select("path", (F.col("_before") + F.col("_in_day")).alias(STEP))
 
 
 def day_steps(files: DataFrame) -> DataFrame:
@@ -144,25 +151,19 @@ def backfill_by_export_date(
     return apply_in_steps(spark, changes, work, list(BACKFILL_ORDER), stop_after)
 
 
-def global_rank(df: DataFrame, columns: str | Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Add ``rank``: the 1-based position of each row by ``columns`` (a unique key), computed in parallel.
+#: Batches that are numbered together when ids are dealt to batches.
+BATCHES_PER_BUCKET = 64
+
+
+def in_batches(rows: DataFrame, key: str, batch_size: int) -> DataFrame:
+    """Add ``batch``: a number that at most ``batch_size`` rows share; ``key`` is unique.
 
-    Rows are range-partitioned by the key, each partition counts its rows, the
-    small table of counts is prefix-summed, and rows are numbered inside their
-    partition.  No task sees more than one range.
+    Keys are hashed into buckets of several batches, and numbered inside their bucket.
     """
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *columns).withColumn("_part", F.spark_partition_id())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*columns)
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn("rank", F.col("_offset") + F.row_number().over(within))
-        .drop("_part", "_offset")
-    )
+    buckets = -(-rows.count() // (batch_size * BATCHES_PER_BUCKET)) or 1
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    return bucketed.withColumn("batch", F.floor(place / batch_size) * buckets + F.col("_bucket")).drop("_bucket")
 
 
 def sync_in_batches(
@@ -187,7 +188,7 @@ def sync_in_batches(
     if not table_exists(spark, plan):
         tagged = source.select(*STAFF_COLUMNS).withColumn("broken_rules", broken_rules())
         good = keyed.one_row_per_key(tagged.where(F.size("broken_rules") == 0).drop("broken_rules"), ["id"])
-        numbered = global_rank(good, "id").withColumn("batch", F.floor((F.col("rank") - 1) / batch_size)).drop("rank")
+        numbered = in_batches(good, "id", batch_size)
         write_together(
             spark,
             [Write(numbered, plan), Write(tagged.where(F.size("broken_rules") > 0), quarantine)],

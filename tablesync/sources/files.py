@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tablesync.operators.dialects import CSV_OPTIONS, csv_typed_value
+from tablesync.operators.dialects import csv_tokens, csv_typed_values
 from tablesync.schemas import STAFF_CSV_SCHEMA
 
 
@@ -71,17 +71,22 @@ def read_csv_typed(
 ) -> DataFrame:
     """Delimited files with a header line and a declared schema, bound by position.
 
-    Every line after each file's header gives a row.  Fields split at separators
+    Each file's first line is dropped as its header, whatever it holds; blank lines
+    are skipped, and every other line gives a row.  Fields split at separators
     outside double quotes; missing fields are null and extra ones ignored; text
     keeps its padding; an empty field is null.  An integer field is a value only
     if it is exactly an optional sign and ASCII digits within the column's width,
-    otherwise null, and the row stays.  Fields are read as text by Spark's CSV
-    reader and typed by column expressions, so the integer rule is exact.
+    otherwise null, and the row stays.
     """
-    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    reader = spark.read.schema(as_text).options(**CSV_OPTIONS).option("sep", sep).option("header", header)
-    reader = reader.option("mode", "PERMISSIVE")
+    reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return raw.select(*[csv_typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    lines = reader.load(paths if isinstance(paths, str) else list(paths))
+    if header:
+        # Spark reads a file's lines in order, so the first one has the smallest number of its first split.
+        lines = lines.select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"))
+        lines = lines.withColumn("_line", F.monotonically_increasing_id())
+        first = lines.where("_split = 0").groupBy("_file").agg(F.min("_line").alias("_line"))
+        lines = lines.join(first, ["_file", "_line"], "left_anti")
+    tokens = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(csv_tokens(F.col("value"), schema, sep).alias("_csv"))
+    return tokens.select(*csv_typed_values(F.col("_csv"), schema))

@@ -21,19 +21,3 @@ def read_table(spark: SparkSession, table: str, fmt: str = "parquet", **options:
 def read_dataset_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a data set folder laid out as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks when the scan gives fewer.
-
-    Parsing lines is CPU-bound, and a small table stored in a few large row groups
-    scans as only a few partitions, leaving cores idle.  A large input already
-    scans as many partitions, so there this is a no-op and adds no shuffle.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
-def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A line table of a data set folder, spread over the cores for per-line parsing."""
-    return spread_for_cpu(read_dataset_table(spark, folder, name))

@@ -43,9 +43,10 @@ def file_lines_stream(
     """Streaming DataFrame of ``(path, value)`` for every line of files arriving under ``folder``.
 
     ``path`` is relative to ``folder``.  With ``with_position`` the offset of the
-    file split each line was read from is added; see :func:`_positions`.
+    file split each line was read from is added; see :func:`_positions`.  A file is
+    read whatever its modification time: late files are as welcome as new ones.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(folder)

@@ -148,3 +148,16 @@ def test_dialect_comparison_counts(spark, case_lines):
     assert corrupt["too_few"] == ("field_count", 4) and "quoted_comma" not in corrupt and "clean" not in corrupt
     assert corrupt["too_many"] == ("field_count", 7) and corrupt["padded"] == ("bad_integer", 6)
     assert corrupt["decimal"] == ("bad_integer", 6) and "empty_int" not in corrupt
+
+
+def test_csv_drops_exactly_the_first_line(spark, tmp_path):
+    # Made-up files that open with an empty line and with a line of blanks.
+    folder = str(tmp_path / "blank_first")
+    _write(folder, "empty.csv", "\n1,a,1,b,c,1\n2,a,1,b,c,1\n")
+    _write(folder, "blanks.csv", "  \n3,a,1,b,c,1\n")
+    assert sorted(r.id for r in read_csv_typed(spark, folder).collect()) == [1, 2, 3]
+
+
+def test_long_quoted_text_is_one_field(spark):
+    line = spark.createDataFrame([('1,"' + "x," * 10_000 + '",2',)], "value string")
+    assert line.select(dialects.csv_field_count(line["value"]).alias("n")).first().n == 3

@@ -9,31 +9,14 @@ from tablesync.functions import rows_to_json
 from tablesync.operators import dialects, hooks
 from tablesync.schemas import STAFF_SCHEMA
 
-# Made-up export lines.
-LINES = ["id,name,age,city,department,salary", "1,Ada,41,Oslo,Finance,61000", "2,Bo,x,Lima,Ops,50000junk",
-         "short,line", "3, Cy ,23,Riga,Legal,"]
+# Made-up lines of a user's own format: key=value pairs, with a comment and an unfinished line.
+LINES = ["# staff", "id=1;name=Ada;age=41", "id=2;name=Bo", "id"]
 
 
-def _python_transform(line):
-    """A user's hook written in Python: header and wrong-shape lines are rejected."""
-    if line.startswith("id,"):
-        return None
-    parts = line.split(",")
-    if len(parts) != 6:
-        return None
-
-    def number(s):
-        digits = ""
-        for ch in s.strip():
-            if ch.isdigit() and ch.isascii():
-                digits += ch
-            else:
-                break
-        return int(digits) if digits else None
-
-    keys = ["id", "name", "age", "city", "department", "salary"]
-    values = [number(parts[0]), parts[1].strip(), number(parts[2]), parts[3].strip(), parts[4].strip(), number(parts[5])]
-    return json.dumps(dict(zip(keys, values)))
+def pairs(line):
+    """A user's hook: the pairs of a line, or nothing if it holds none."""
+    found = dict(pair.split("=") for pair in line.split(";") if "=" in pair)
+    return {key: int(value) if value.isdecimal() else value for key, value in found.items()} or None
 
 
 @pytest.fixture(scope="module")
@@ -41,24 +24,29 @@ def lines(spark):
     return spark.createDataFrame([(i, v) for i, v in enumerate(LINES)], "line_no long, value string")
 
 
-def test_python_and_column_hooks_agree_with_the_lenient_dialect(spark, lines):
+def test_python_json_hook(spark, lines):
+    rows = hooks.transform_lines_json(lines, lambda v: json.dumps(pairs(v)) if pairs(v) else None, STAFF_SCHEMA, keep=["line_no"])
+    assert [(r.line_no, r.id, r.name, r.age, r.city) for r in rows.orderBy("line_no").collect()] == [
+        (1, 1, "Ada", 41, None),
+        (2, 2, "Bo", None, None),
+    ]
+
+
+def test_column_hook_agrees_with_the_lenient_dialect(spark):
+    exports = spark.createDataFrame([("id,name",), ("1,Ada,41,Oslo,Finance,61000",), ("2,Bo,x,Lima,Ops,7junk",)], "value string")
+
     @hooks.column_hook
     def lenient_json(line):
-        keep = dialects.keeps_line(line, 6)
-        return F.when(keep, rows_to_json(dialects.lenient_values(line)))
+        return F.when(dialects.keeps_line(line, 6), rows_to_json(dialects.lenient_values(line)))
 
-    by_python = hooks.transform_lines_json(lines, _python_transform, STAFF_SCHEMA, keep=["line_no"])
-    by_column = hooks.transform_lines_json(lines, lenient_json, STAFF_SCHEMA, keep=["line_no"])
-    expected = dialects.parse_lines_lenient(lines)
-    assert sorted(by_python.collect()) == sorted(by_column.collect()) == sorted(expected.collect())
+    by_column = hooks.transform_lines_json(exports, lenient_json, STAFF_SCHEMA)
+    assert sorted(by_column.collect()) == sorted(dialects.parse_lines_lenient(exports).collect())
     assert "BatchEvalPython" not in by_column._jdf.queryExecution().executedPlan().toString()
 
 
 def test_map_lines_records_keeps_null_fields(spark, lines):
-    out = hooks.map_lines_records(lines, lambda v: json.loads(_python_transform(v)) if _python_transform(v) else None,
-                                  STAFF_SCHEMA, keep=["line_no"])
-    got = {r.line_no: r for r in out.collect()}
-    assert set(got) == {1, 2, 4} and got[2].age is None and got[4].salary is None
+    rows = hooks.map_lines_records(lines, pairs, STAFF_SCHEMA, keep=["line_no"]).collect()
+    assert {(r.line_no, r.id, r.age, r.salary) for r in rows} == {(1, 1, 41, None), (2, 2, None, None)}
 
 
 def test_binding_fails_on_a_mistyped_record(spark):

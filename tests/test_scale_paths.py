@@ -1,11 +1,11 @@
-"""The distributed paths for large groups, forced onto small inputs: line positions over many
-blocks, the late-file running maximum over many range partitions, and global ranks."""
+"""The distributed paths for large groups: line positions over many blocks, the late-file
+running maximum over many delivery days, and batches of bounded size."""
 
 import datetime as dt
 import random
 
 from tablesync.operators import files
-from tablesync.plans.stepwise import global_rank
+from tablesync.plans.stepwise import in_batches
 
 
 def test_line_positions_across_many_blocks(spark):
@@ -33,7 +33,7 @@ def test_content_signatures_do_not_depend_on_blocks(spark):
         assert sig["a"] == sig["b"] and sig["a"] != sig["c"]
 
 
-def test_late_files_over_many_partitions(spark):
+def test_late_files_over_many_days(spark):
     rng = random.Random(3)
     base = dt.datetime(2025, 1, 1)
     rows = []
@@ -47,14 +47,11 @@ def test_late_files_over_many_partitions(spark):
         earlier = [d for p, s, d, t in rows if s == source and t < delivered]
         if earlier and max(earlier) > day:
             expected.add((path, max(earlier)))
-    for n in (1, 7, 23):
-        got = {(r.path, r.newer_export_date) for r in files.out_of_order_files(manifest, partitions=n).collect()}
-        assert got == expected
+    assert {(r.path, r.newer_export_date) for r in files.out_of_order_files(manifest).collect()} == expected
 
 
-def test_global_rank_over_many_partitions(spark):
-    rng = random.Random(11)
-    keys = rng.sample(range(10**9), 500)
-    df = spark.createDataFrame([(k,) for k in keys], "id long")
-    got = {r.id: r.rank for r in global_rank(df, "id", partitions=9).collect()}
-    assert got == {k: i for i, k in enumerate(sorted(keys), 1)}
+def test_no_batch_is_too_large_over_a_million_ids(spark):
+    ids = spark.range(1_200_000).selectExpr("id * 7919 AS id", "concat('name ', id) AS name")
+    batches = in_batches(ids, "id", 2000).groupBy("batch").count()
+    sizes = batches.selectExpr("max(count) AS most", "sum(count) AS all", "count(*) AS n").first()
+    assert sizes.most <= 2000 and sizes["all"] == 1_200_000 and sizes.n < 700

@@ -175,3 +175,27 @@ def test_jdbc_statements_quote_identifiers():
     ansi = merge_statement("staff", "stage", ["id", "name"])
     assert 'MERGE INTO "staff" t USING "stage" s ON t."id" = s."id"' in ansi
     assert 'WHEN MATCHED THEN UPDATE SET "name" = s."name"' in ansi
+
+
+def test_a_failure_while_publishing_keeps_all_old_rows(spark, tmp_path, monkeypatch):
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    spark.createDataFrame([(1, 1)], PAIR).write.parquet(a)
+    tables.overwrite_table(spark.createDataFrame([(2, 2)], PAIR), b)
+    write_file = tables._write_file
+
+    def failing(session, path, text):
+        if "commit-" in path:
+            raise OSError("disk lost")
+        write_file(session, path, text)
+
+    new = spark.createDataFrame([(5, 5)], PAIR)
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_write_file", failing)
+        for writes in ([tables.Write(new, a)], [tables.Write(new, a), tables.Write(new, b, "append")]):
+            with pytest.raises(OSError):
+                tables.write_together(spark, writes)
+            assert [tuple(r) for r in tables.read_rows(spark, a).collect()] == [(1, 1)]
+            assert [tuple(r) for r in tables.read_rows(spark, b).collect()] == [(2, 2)]
+    tables.write_together(spark, [tables.Write(new, a, "append"), tables.Write(new, b)])
+    assert sorted(tuple(r) for r in tables.read_rows(spark, a).collect()) == [(1, 1), (5, 5)]
+    assert [tuple(r) for r in tables.read_rows(spark, b).collect()] == [(5, 5)]

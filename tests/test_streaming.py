@@ -123,3 +123,14 @@ def test_a_batch_that_crashed_after_writing_is_replaced_on_restart(spark, tmp_pa
     ingest.stream_json_feed(spark, folder, STAFF_SCHEMA, target, quarantine, cp)
     got = sorted((r.id, r.name) for r in ingest.read_batches(spark, target).collect())
     assert got == [(1, "Ada"), (2, "Bo")]
+
+
+def test_a_late_file_with_an_old_date_is_read(spark, tmp_path):
+    folder, target, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    _write(folder, "new.csv", "1,Ada,41,Oslo,Fin,10\n")
+    ingest.stream_lenient_ingest(spark, folder, target, cp)
+    _write(folder, "late.csv", "2,Bo,36,Lima,Ops,20\n")
+    before = os.stat(os.path.join(folder, "new.csv")).st_mtime - 20 * 86_400
+    os.utime(os.path.join(folder, "late.csv"), (before, before))
+    ingest.stream_lenient_ingest(spark, folder, target, cp)
+    assert sorted(r.id for r in read_rows(spark, target).collect()) == [1, 2]
