@@ -15,9 +15,10 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors see, from ``spark.checkpoint.dir``.
 
-    Where the setting is missing, as on a single machine, a folder in the SQL warehouse is used.
+    Where the setting is missing, the session's own checkpoint folder or else one in the SQL
+    warehouse is used.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate"
 
 

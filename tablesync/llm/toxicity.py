@@ -43,7 +43,7 @@ def _stems(texts: pd.Series) -> Iterator[np.ndarray]:
 def top_passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal passages as first word, word after the last, and sum, in one pass.
 
-    No passage can be made longer or shorter at either end for a higher sum, and none touch.
+    No passage can be made longer or shorter at either end for a higher sum, and none overlap.
     """
     before = np.concatenate([[0.0], np.cumsum(weights)])
     found: list[tuple[int, int, float, float]] = []

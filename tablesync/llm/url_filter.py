@@ -75,7 +75,7 @@ def judged(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None =
         host, path = host_and_path(F.col("url"))
         return table.select(*others, host.alias("host"), path.alias("path"))
 
-    decided = F.create_map(*(F.lit(x) for rule in rules.items() for x in rule))
+    decided = F.create_map(*(F.lit(x) for rule in rules.items() for x in rule)).cast("map<string, string>")
     rows = parts(pages, "page_id").withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     if labelled is None:
         label = (decided[F.col("rule")] == "block").cast("double").alias("label")
