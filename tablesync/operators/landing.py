@@ -164,3 +164,31 @@ def approx_length_quantiles(
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability ``fraction``."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def missing_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct rows without an id, with the one id whose known rows have the same name and city.
+
+    Both compare without double quotes, surrounding spaces and letter case; null or empty
+    ones match nothing. ``candidates`` is the number of matching ids; ``id`` is null unless
+    there is exactly one. Ids are counted per name and city before the join, so a common
+    name does not multiply rows.
+    """
+
+    def comparable(c: str) -> Column:
+        text = F.lower(F.trim(F.replace(F.col(c), F.lit('"'), F.lit(""))))
+        return F.when(text != "", text)
+
+    person = [comparable(c).alias(f"_{c}") for c in ("name", "city")]
+    ids = (
+        known.where("id IS NOT NULL")
+        .select("id", *person)
+        .where("_name IS NOT NULL AND _city IS NOT NULL")
+        .distinct()
+        .groupBy("_name", "_city")
+        .agg(F.min("id").alias("_id"), F.count(F.lit(1)).alias("_ids"))
+    )
+    wanted = rows.where("id IS NULL").select(*VALUE_COLUMNS).distinct()
+    return wanted.select("*", *person).join(ids, ["_name", "_city"], "left").select(
+        F.when(F.col("_ids") == 1, F.col("_id")).alias("id"), *VALUE_COLUMNS, F.coalesce("_ids", F.lit(0)).alias("candidates")
+    )

@@ -30,23 +30,61 @@ def declared_schema_types(schema_fields: DataFrame) -> DataFrame:
     )
 
 
+def json_values(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """``lines`` with ``_v`` in place of the text: its JSON value, null unless the text is exactly one.
+
+    Objects may repeat a key; for that, the session's ``spark.sql.variant.allowDuplicateKeys``
+    is switched on.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.btrim(F.col(value_col), F.lit(FIELD_WHITESPACE))
+    # The parser stops after the first value. Text behind it would break the array or the object around it.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    passthrough = [c for c in lines.columns if c != value_col]
+    return lines.select(*passthrough, F.when(alone, F.try_variant_get(inside, "$.value", "variant")).alias("_v"))
+
+
+def field_inventory(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """Top-level fields of JSON object lines by kind of value, with line counts and first and last day.
+
+    Days come from paths like ``feeds/YYYY-MM-DD/...``. Whole numbers of up to 38 digits count
+    as integers, longer ones as ``number``.
+    """
+    spark = lines.sparkSession
+    objects = json_values(lines).where(F.schema_of_variant("_v").startswith("OBJECT<"))
+    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
+    found = F.schema_of_variant("value")
+    digits = F.regexp_extract(found, r"^DECIMAL\((\d+),0\)$", 1)
+    kind = (
+        F.when(found == "VOID", "null")
+        .when(found == "BOOLEAN", "boolean")
+        .when(found == "STRING", "string")
+        .when(found.startswith("ARRAY<"), "array")
+        .when(found.startswith("OBJECT<"), "object")
+        # Whole numbers become decimals only beyond 64 bits; shorter ones had a fraction of zeros.
+        .when((found == "BIGINT") | (digits.try_cast("int") > 18), "integer")
+        .otherwise("number")
+    )
+    day = F.regexp_extract("path", r"^feeds/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+    return (
+        fields.groupBy(F.col("key").alias("field_name"), kind.alias("kind"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .select("field_name", "kind", F.col("field_name").isin(*declared).alias("declared"), "lines", "first_day", "last_day")
+    )
+
+
 def bind_json_records(lines: DataFrame, schema: StructType, value_col: str = "value") -> DataFrame:
     """Bind JSON object lines by exact field name to ``schema``; ``valid`` marks conforming lines.
 
     A line conforms when, ignoring surrounding whitespace, it is one JSON object
     in which each declared field is absent, null, or of the declared kind: an
     integer field a JSON integer within 64 bits, a text field a JSON string.
-    Other keys are ignored, and of a repeated key one value is bound; for that, the
-    session's ``spark.sql.variant.allowDuplicateKeys`` is switched on.  Non-conforming
+    Other keys are ignored, and of a repeated key one value is bound.  Non-conforming
     lines get ``valid`` false and nulls.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.btrim(F.col(value_col), F.lit(FIELD_WHITESPACE))
-    # The parser stops after the first value. Text behind it would break the array or the object around it.
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     passthrough = [c for c in lines.columns if c != value_col]
-    staged = lines.select(*passthrough, F.when(alone, F.try_variant_get(inside, "$.value", "variant")).alias("_v"))
+    staged = json_values(lines, value_col)
     v = F.col("_v")
     valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     values = []

@@ -12,11 +12,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators import dialects, hooks, keyed, landing, lines
+from tablesync.operators import dialects, hooks, keyed, landing, lines, periods
 from tablesync.operators.schema import bind_json_records
 from tablesync.schemas import KEY_COLUMNS, STAFF_COLUMNS, STAFF_CSV_SCHEMA, STAFF_SCHEMA, nullable_copy
 from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_by_key, upsert_with_quarantine
@@ -255,3 +255,51 @@ def latest_records(records: DataFrame, files: DataFrame, by_business_day: bool =
 def upsert_latest_wins(spark: SparkSession, latest: DataFrame, target: str) -> SyncReport:
     """Sync the keyed store from one newest record per id, in one commit; nothing is deleted."""
     return upsert_by_key(spark, latest.select(*STAFF_COLUMNS), target)
+
+
+def nightly_syncs(spark: SparkSession, dated: DataFrame, files: DataFrame, target: str, run_log: str) -> list[int]:
+    """Bring the keyed store up to date with all nights' deliveries and log what each night changed.
+
+    The nights are worked out together rather than one after another; store and log are
+    published in one commit.  Returns the rows of both.
+    """
+    store = read_rows(spark, target)
+    night_log = periods.nightly_log(periods.nightly_changes(dated, store), files)
+    newest = keyed.latest_per_key(dated, ["export_date", *periods.ARRIVAL], columns=list(STAFF_COLUMNS))
+    return write_together(spark, [Write(keyed.merge_by_key(store, newest), target), Write(night_log, run_log)])
+
+
+def mirror_store(spark: SparkSession, source: DataFrame, target: str, quarantine: str) -> dict[str, int]:
+    """Make ``target`` equal ``source``, deletions included, except for rows that break a target rule.
+
+    Those go to ``quarantine`` with the rules' names, and the target keeps its own rows of
+    their ids.  Both have one row per id.  All changes appear in one commit.  Returns the
+    numbers of rows inserted, updated, deleted and refused.
+    """
+    values = F.struct(*STAFF_COLUMNS[1:])
+    tagged = source.select(*STAFF_COLUMNS).withColumn("broken_rules", landing.broken_rules())
+    offered = tagged.select("id", (F.size("broken_rules") > 0).alias("refused"), values.alias("new"))
+    both = offered.join(read_rows(spark, target).select("id", values.alias("old")), "id", "full")
+    change = (
+        F.when(F.col("refused"), "refused")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.col("old").isNull(), "inserted")
+        .when(~F.col("new").eqNullSafe(F.col("old")), "updated")
+    )
+    changes = Observation()
+    names = ("inserted", "updated", "deleted", "refused")
+    both = both.withColumn("change", change).observe(
+        changes, *[F.count(F.when(F.col("change") == n, 1)).alias(n) for n in names]
+    )
+    row = F.when(F.col("refused"), F.col("old")).otherwise(F.col("new"))
+    mirrored = both.select("id", row.alias("row")).where("row IS NOT NULL").select("id", "row.*")
+    write_together(spark, [Write(mirrored, target), Write(tagged.where(F.size("broken_rules") > 0), quarantine)])
+    return dict(changes.get)
+
+
+def sync_clean_rows(
+    spark: SparkSession, landing_rows: DataFrame, copy: str, keyed_store: str, sql_store: str
+) -> list[SyncReport]:
+    """Replace ``copy`` by the landing rows that meet the targets' rules, then sync both stores from it."""
+    overwrite_table(landing_rows.select(*STAFF_COLUMNS).where(F.size(landing.broken_rules()) == 0), copy)
+    return [job_sync_keyed(spark, copy, keyed_store), job_sync_sql(spark, copy, sql_store)]

@@ -248,3 +248,25 @@ SELECT
   (SELECT count(*) FROM keyed_store k WHERE NOT EXISTS (SELECT 1 FROM staff_landing s WHERE s.id = k.id))
     AS target_untouched
 """
+
+
+def recover_null_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows without an id, with the id that their name and city belong to elsewhere."""
+    rows = _landing(spark, folder).select(*STAFF_COLUMNS)
+    return landing.missing_ids(rows, rows.unionByName(_keyed(spark, folder).select(*STAFF_COLUMNS)))
+
+
+def _comparable_sql(c: str) -> str:
+    return f"nullif(lower(trim(replace({c}, '\"', ''), ' ')), '')"
+
+
+RECOVERED_IDS_SQL = f"""
+WITH known AS (
+  SELECT id, {_comparable_sql("name")} AS n, {_comparable_sql("city")} AS c
+  FROM (SELECT {_COLS} FROM staff_landing WHERE id IS NOT NULL UNION ALL SELECT {_COLS} FROM keyed_store)
+), wanted AS (SELECT DISTINCT {", ".join(STAFF_COLUMNS[1:])} FROM staff_landing WHERE id IS NULL)
+SELECT CASE WHEN count(DISTINCT k.id) = 1 THEN min(k.id) END AS id, {", ".join(f"w.{c}" for c in STAFF_COLUMNS[1:])},
+  count(DISTINCT k.id) AS candidates
+FROM wanted w LEFT JOIN known k ON k.n = {_comparable_sql("w.name")} AND k.c = {_comparable_sql("w.city")}
+GROUP BY {", ".join(f"w.{c}" for c in STAFF_COLUMNS[1:])}
+"""

@@ -115,3 +115,26 @@ SELECT path, line_no, valid,
       for n in _STAFF)}
 FROM checked
 """
+
+
+def feed_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the JSON feeds carry, with the kinds of value found under it."""
+    declared = declared_struct(read_dataset_table(spark, folder, "schema_fields"), "staff")
+    return schema_ops.field_inventory(read_dataset_table(spark, folder, "json_lines"), declared.fieldNames())
+
+
+FEED_FIELDS_SQL = f"""
+WITH docs AS (
+  SELECT path, CASE WHEN json_valid({q.trim('value')}) THEN CAST({q.trim('value')} AS JSON) END AS doc FROM json_lines
+), fields AS (
+  SELECT path, doc, unnest(list_distinct(json_keys(doc))) AS field_name FROM docs WHERE json_type(doc) = 'OBJECT'
+), kinds AS (
+  SELECT path, field_name, json_type(doc, '$."' || field_name || '"') AS found FROM fields
+)
+SELECT field_name,
+  CASE WHEN found IN ('BIGINT', 'UBIGINT') THEN 'integer' WHEN found = 'DOUBLE' THEN 'number'
+       WHEN found = 'VARCHAR' THEN 'string' ELSE lower(found) END AS kind,
+  field_name IN (SELECT s.field_name FROM schema_fields s WHERE schema_name = 'staff') AS declared, count(*) AS lines,
+  min(CAST(substr(path, 7, 10) AS DATE)) AS first_day, max(CAST(substr(path, 7, 10) AS DATE)) AS last_day
+FROM kinds GROUP BY ALL
+"""

@@ -33,6 +33,11 @@ CASES = [
     (schema_checks.apply_declared_schema, schema_checks.JSON_BINDING_SQL),
     (history.latest_record_per_id, history.NEWEST_RECORDS_SQL),
     (history.arrival_order_conflicts, history.ORDER_DEPENDENT_IDS_SQL),
+    (history.staff_history, history.VALUE_PERIODS_SQL),
+    (history.monthly_department_headcount, history.MONTH_END_HEADCOUNT_SQL),
+    (history.consolidated_staff, history.NEWEST_KNOWN_VALUES_SQL),
+    (landing_checks.recover_null_ids, landing_checks.RECOVERED_IDS_SQL),
+    (schema_checks.feed_field_inventory, schema_checks.FEED_FIELDS_SQL),
 ]
 
 
