@@ -3,8 +3,8 @@
 A step is one export file (replay in arrival order), one business day (backfill)
 or one bounded batch of ids (a sync in batches).
 
-For replay and backfill, rewriting the whole store at every step would cost the
-store's size times the number of steps.  So the steps' change sets are computed
+Rewriting the whole store at every step would cost the store's size times the number
+of steps.  So the steps' change sets are computed
 once, by one distributed job, into a staging table partitioned by step.
 Committing step *k* moves that one partition folder into the applied-changes log.
 It is a single rename, so a step is either fully applied or not at all, and a
@@ -12,8 +12,8 @@ commit moves no data.  The store's state is the starting rows plus the applied
 changes, newest first: one aggregation.  A run that stops resumes after its last
 committed step.
 
-A sync in batches writes into its target table itself: each batch is merged into
-the target and recorded in a progress table, and the two are published together.
+A sync in batches commits its batches the same way, and each run merges them into its
+target table once, at its end.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tablesync.operators import keyed
 from tablesync.operators.landing import broken_rules
 from tablesync.schemas import STAFF_COLUMNS
-from tablesync.sinks.tables import Write, read_rows, table_exists, write_together
+from tablesync.sinks.tables import Write, overwrite_table, read_rows, table_exists, write_together
 
 STEP = "step"
 
@@ -69,7 +69,7 @@ def committed_steps(spark: SparkSession, log: str) -> list[int]:
 
 def apply_in_steps(
     spark: SparkSession,
-    changes: DataFrame,
+    changes: DataFrame | None,
     work: str,
     order: Sequence[str],
     stop_after: int | None = None,
@@ -78,14 +78,16 @@ def apply_in_steps(
 
     Within a step the greatest change by ``order`` wins per id.  Returns the number
     of steps committed by this call; ``stop_after`` ends the call after that many,
-    as an interrupted run would.
+    as an interrupted run would.  ``changes`` is not needed once they are staged.  Rows are
+    gathered by step before they are written, so a small step is one file, while a large
+    one is split over several tasks.
     """
     staged, log = f"{work}/staged_changes", f"{work}/applied_changes"
     if not table_exists(spark, f"{staged}/_SUCCESS"):
         per_step = keyed.one_row_per_key(
             changes, ["id", STEP], order, columns=["id", STEP, *order, *STAFF_COLUMNS[1:]]
         )
-        per_step.write.mode("overwrite").partitionBy(STEP).parquet(staged)
+        per_step.hint("rebalance", F.col(STEP)).write.mode("overwrite").partitionBy(STEP).parquet(staged)
     done = committed_steps(spark, log)
     steps = sorted(set(_step_folders(spark, staged)) | set(done))
     last = max(done) if done else None
@@ -177,35 +179,24 @@ def sync_in_batches(
 ) -> int:
     """Upsert rule-abiding source rows into ``target`` in batches of at most ``batch_size`` ids.
 
-    The first run plans: rows breaking a target rule go to ``quarantine`` (once),
-    the others are reduced to one row per id and numbered into batches, all rows
-    of an id in one batch.  Each batch then commits alone, together with its entry
-    in the progress table; a restart skips committed batches.  Re-applying a batch
-    whose progress entry was lost gives the same target, since upserts of the same
-    rows are idempotent.  Returns the batches committed by this call.
+    Rows breaking a target rule go to ``quarantine``; the others are reduced to one row per
+    id and staged by batch, all once.  Each batch then commits alone, by the rename that
+    moves it into the log in ``work``, so a restart goes on after the last committed batch.
+    At its end, a call merges the batches that the target lacks in a single commit, also those
+    of an earlier call that broke off, so the target is not rewritten for each batch.  Returns the batches committed by this call.
     """
-    plan, progress = f"{work}/batch_plan", f"{work}/batch_progress"
-    if not table_exists(spark, plan):
+    staged, log, merged = f"{work}/staged_changes", f"{work}/applied_changes", f"{work}/merged"
+    changes = None
+    if not table_exists(spark, f"{staged}/_SUCCESS"):
         tagged = source.select(*STAFF_COLUMNS).withColumn("broken_rules", broken_rules())
+        overwrite_table(tagged.where(F.size("broken_rules") > 0), quarantine)
         good = keyed.one_row_per_key(tagged.where(F.size("broken_rules") == 0).drop("broken_rules"), ["id"])
-        numbered = in_batches(good, "id", batch_size)
-        write_together(
-            spark,
-            [Write(numbered, plan), Write(tagged.where(F.size("broken_rules") > 0), quarantine)],
-        )
-    batches = sorted(r[0] for r in read_rows(spark, plan).select("batch").distinct().collect())
-    done = set()
-    if table_exists(spark, progress):
-        done = {r[0] for r in read_rows(spark, progress).select("batch").collect()}
-    applied = 0
-    for batch in batches:
-        if batch in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        rows = read_rows(spark, plan).where(F.col("batch") == batch).select(*STAFF_COLUMNS)
-        merged = keyed.merge_by_key(read_rows(spark, target), rows, ["id"])
-        marker = spark.createDataFrame([(int(batch),)], "batch long")
-        write_together(spark, [Write(merged, target, "overwrite"), Write(marker, progress, "append")])
-        applied += 1
+        changes = in_batches(good, "id", batch_size).withColumnRenamed("batch", STEP)
+    applied = apply_in_steps(spark, changes, work, (), stop_after)
+    last = max(committed_steps(spark, log), default=-1)
+    before = read_rows(spark, merged).agg(F.max("last_batch")).first()[0] if table_exists(spark, merged) else -1
+    if last > before:
+        rows = read_rows(spark, log).where(F.col(STEP) > before).select(*STAFF_COLUMNS)
+        up_to = spark.createDataFrame([(last,)], "last_batch long")
+        write_together(spark, [Write(keyed.merge_by_key(read_rows(spark, target), rows), target), Write(up_to, merged)])
     return applied
