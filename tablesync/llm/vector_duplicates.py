@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.components import connected_components
 from tablesync.llm.tables import kept, read
 
-#: Least cosine of a link, blocks of a vector, and vectors of a cell that one task holds.
+#: Least cosine of a link, blocks of a vector, and vectors of each side of a cell that one task holds.
 LEAST_COSINE, BLOCKS, CELL_VECTORS = 0.93, 8, 5000
 #: Room for rounding in the search; the verification has none.
 SLACK = 1e-9
@@ -72,8 +72,9 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
     budgets = np.array([_budget(size, low, high) for low, high in zip(bounds[:-1], bounds[1:], strict=True)])
     span = slice(bounds[block], bounds[block + 1])
     links_a, links_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    joined = []
+    roots = np.arange(len(a) + len(b))
     for start in range(0, len(a), 1024):
+        joined = [(np.arange(len(roots)), roots)]
         x, y = turned_a[start : start + 1024, span], turned_b[:, span]
         distance = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T)
         i, j = np.nonzero(distance <= budgets[block] + SLACK)
@@ -88,18 +89,16 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
             p, q = p[right], q[right]
             np.add.at(links_a, p, copies_b[q])
             np.add.at(links_b, q, copies_a[p])
-            joined.append(np.column_stack([p, q]))
-    pairs = np.vstack(joined or [np.zeros((0, 2), int)])
-    roots = _spanning(pairs, len(a), len(b))
+            joined.append((p, q + len(a)))
+        roots = _spanning(*map(np.concatenate, zip(*joined, strict=True)))
     everyone, links = np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b])
     found = pd.DataFrame({"id": everyone, "other": everyone[roots], "links": links})
     return found[found["links"] > 0]
 
 
-def _spanning(pairs: np.ndarray, left: int, right: int) -> np.ndarray:
-    """For each vector of both sides the first one that the pairs connect it with."""
-    root = np.arange(left + right)
-    p, q = pairs[:, 0], pairs[:, 1] + left
+def _spanning(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """For each node the first one that the pairs connect it with; every node stands in ``p``."""
+    root = np.arange(p.max() + 1)
     while True:
         low = np.minimum(root[p], root[q])
         before = root.copy()
@@ -129,13 +128,17 @@ def vector_groups(vectors: DataFrame) -> DataFrame:
     classes = kept(classes.agg(*one, F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     cells = kept(classes.select("id", "label", "embedding").mapInPandas(_cells, "id long, label string, size int, block int, cell int"))
     key = ["label", "size", "block"]
-    parts = cells.groupBy(*key, "cell").agg(F.ceil(F.count("*") / CELL_VECTORS).alias("parts")).withColumnRenamed("cell", "home")
     asks = F.explode(F.array(*(F.struct(F.lit(asks).alias("asks"), (F.col("cell") - back).alias("home")) for asks, back in ((False, 0), (True, 0), (True, 1)))))
-    dealt = cells.select("*", asks.alias("role")).select("*", "role.*").drop("role").join(parts, [*key, "home"])
-    own = F.array(F.pmod(F.xxhash64("id"), "parts"))
-    dealt = dealt.withColumn("part", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(own)))
+    dealt = cells.select("*", asks.alias("role")).select("*", "role.*").drop("role")
+    # Both sides of a cell are cut into parts, and every two parts meet in one task.
+    sizes = [F.ceil(F.count_if(side) / CELL_VECTORS).alias(name) for side, name in ((~F.col("asks"), "known_parts"), (F.col("asks"), "asked_parts"))]
+    dealt = dealt.join(dealt.groupBy(*key, "home").agg(*sizes).where("known_parts > 0"), [*key, "home"])
+    own = F.expr("pmod(xxhash64(id), if(asks, asked_parts, known_parts))")
+    other = F.expr("explode(sequence(0L, if(asks, known_parts, asked_parts) - 1))")
+    dealt = dealt.select("*", own.alias("own"), other.alias("other")).drop("known_parts", "asked_parts")
+    dealt = dealt.selectExpr("*", "if(asks, other, own) AS known_part", "if(asks, own, other) AS asked_part").drop("own", "other")
     full = dealt.join(classes.select("id", "embedding", "copies"), "id")
-    found = kept(full.groupBy(*key, "home", "part").applyInPandas(_linked, "id long, other long, links long"))
+    found = kept(full.groupBy(*key, "home", "known_part", "asked_part").applyInPandas(_linked, "id long, other long, links long"))
     groups = connected_components(found.select("id", "other")).toDF("id", "first")
     members = classes.select("id", "vec_id", "copies").join(groups, "id", "left").withColumn("first", F.coalesce("first", "id"))
     members = members.join(members.groupBy("first").agg(F.min("vec_id").alias("component_id")), "first")
