@@ -20,7 +20,7 @@ from math import ceil, log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import connected_components
@@ -158,11 +158,30 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     split = sets.where("tasks > 1")
     if split.isEmpty():
         return links
-    # In a split group, what is not linked with the leader may be linked with sets of any task.
     led = links.where("same != first").join(split.where("leader").select(F.col("same").alias("first")), "first", "left_semi")
-    rest = split.join(led.select("same", F.lit(True).alias("led")).distinct(), "same", "left")
-    dealt = rest.withColumn("task", F.explode(F.when(F.col("led"), F.array(own)).otherwise(everywhere)))
-    return links.union(kept(dealt.drop("led").groupBy("group", "task").applyInPandas(_searched, search)))
+    rest = _rest_of_split_groups(split.where("NOT leader"), led.select("same").distinct())
+    return links.union(kept(rest.groupBy("group", "task", "other_task").applyInPandas(_searched, search)))
+
+
+def _rest_of_split_groups(sets: DataFrame, led: DataFrame) -> DataFrame:
+    """``sets`` dealt to tasks for the links that comparing all of a group with its leader left open.
+
+    Sets that are not ``led`` (linked with the leader) may be linked with any other. Both kinds are
+    cut into parts of half a task, numbered from -1 down and from 0 up. Every two parts meet in
+    one task, unless both are linked with the leader anyway.
+    """
+    rest = sets.join(led.withColumn("led", F.lit(True)), "same", "left").withColumn("led", F.coalesce("led", F.lit(False)))
+
+    def parts(of_kind: Column) -> Column:
+        shingles = F.sum(F.when(of_kind, F.length("shingles") / 8).otherwise(0))
+        return F.ceil(2 * shingles / TASK_SHINGLES)
+
+    sizes = rest.groupBy("group").agg(parts(F.col("led")).alias("led_parts"), parts(~F.col("led")).alias("open_parts"))
+    rest = rest.join(sizes.where("open_parts > 0"), "group")
+    part = F.expr("if(led, -1 - pmod(xxhash64(same), led_parts), pmod(xxhash64(same), open_parts))")
+    others = F.expr("explode(sequence(if(led, 0L, -led_parts), open_parts - 1))")
+    dealt = rest.select("group", "same", "leader", "shingles", part.alias("part"), others.alias("other"))
+    return dealt.select("group", "same", "leader", "shingles", F.least("part", "other").alias("task"), F.greatest("part", "other").alias("other_task"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
