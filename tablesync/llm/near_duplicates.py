@@ -217,15 +217,15 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     words or without an id are all kept.
     """
     found = kept(near_duplicates(documents))
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    of_row = (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
-    left = documents.join(dropped.distinct(), of_row, "left_anti")
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    of_row = (documents["doc_id"] == dropped["_id"]) & (F.xxhash64(documents["text"]) == dropped["_hash"])
+    left = documents.join(dropped, of_row, "left_anti")
     repeated = found.where("doc_id = component_id AND n_shingles > 0").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return left
     repeated = repeated.select(F.col("doc_id").alias("_id"))
-    again = left.join(repeated, left["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, left["doc_id"] == F.col("_id"), "left_anti").unionByName(again)
+    again = left.join(repeated, left["doc_id"] == repeated["_id"], "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, left["doc_id"] == repeated["_id"], "left_anti").unionByName(again)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

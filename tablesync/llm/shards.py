@@ -59,8 +59,11 @@ def mixed_shards(documents: DataFrame, shards: int, seed: int = 0, stratum: str
 
 
 def write_shards(documents: DataFrame, places: DataFrame, folder: str) -> None:
-    """Writes the documents to ``folder/shard=<n>`` in slot order; ids must be unique."""
-    rows = documents.join(places.select("doc_id", "shard", "slot"), "doc_id")
+    """Writes the documents to ``folder/shard=<n>`` in slot order; ids must be unique.
+
+    Columns of the documents that are named ``shard`` or ``slot`` are replaced.
+    """
+    rows = documents.drop("shard", "slot").join(places.select("doc_id", "shard", "slot"), "doc_id")
     rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesync.llm import byte_pairs, decontamination, licenses, shards, token_counts
@@ -66,7 +67,7 @@ def test_license_phrases_and_notices(spark, odd_documents, no_documents):
     assert licenses.license_labels(odd_documents).count() == 8 and licenses.license_labels(no_documents).count() == 0
 
 
-def test_shards_are_even_and_hold_every_source(spark, odd_documents, no_documents):
+def test_shards_are_even_and_hold_every_source(spark, tmp_path, odd_documents, no_documents):
     rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id % 50)) AS text", "if(id % 3 = 0, 'hot', concat('s', id % 5)) AS source")
     found = shards.mixed_shards(rows, 7, seed=3).join(rows.select("doc_id", "source"), "doc_id").collect()
     sizes = Counter(r.shard for r in found)
@@ -75,6 +76,9 @@ def test_shards_are_even_and_hold_every_source(spark, odd_documents, no_document
     for source in {r.source for r in found}:
         held = Counter(r.shard for r in found if r.source == source)
         assert max(held.values()) - min(held[s] for s in range(7)) <= 2
+    written = str(tmp_path / "shards")
+    shards.write_shards(rows.withColumn("slot", F.lit("x")), shards.mixed_shards(rows, 7, seed=3), written)
+    assert Counter(r.shard for r in spark.read.parquet(written).collect()) == sizes
     assert shards.mixed_shards(odd_documents, 3).count() == 8 and shards.mixed_shards(no_documents, 3).count() == 0
 
 

@@ -55,6 +55,7 @@ def test_odd_documents(odd_documents, no_documents):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(odd_documents).collect()}
     assert found == {(1, 0, 1), (2, 0, 2), (3, 0, 3), (None, 2, 5), (5, 2, 5), (5, 1, 5), (6, 1, 6)}
     left = near_duplicates.without_near_duplicates(odd_documents)
+    assert left.count() == 6 and near_duplicates.without_near_duplicates(odd_documents.selectExpr("*", "1 AS _id", "2 AS _hash")).count() == 6
     assert left.columns == odd_documents.columns and near_duplicates.without_near_duplicates(no_documents).count() == 0
 
 
