@@ -79,7 +79,10 @@ class InvertedLists:
 
     def linked(self, query: int) -> list[int]:
         """The documents still ``left`` that are similar to document ``query``."""
-        lists = [left for i in self.wanted[query] if len(left := (x := self.lists[i])[self.left[x]])]
+        for i in self.wanted[query].tolist():
+            if len(x := self.lists[i]):
+                self.lists[i] = x[self.left[x]]  # what has left never comes back
+        lists = [x for i in self.wanted[query].tolist() if len(x := self.lists[i])]
         size, least = int(self.sizes[query]), required(int(self.sizes[query]))
         if len(lists) < least:
             return []
