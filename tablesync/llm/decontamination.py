@@ -1,9 +1,11 @@
 """Training passages that repeat items of a benchmark.
 
 The benchmark is the index and every passage of the training texts is a query. Terms are
-word pairs, so that common words alone bring up nothing. Each term's list of items is cut
-into blocks that know their highest weight, and items that cannot reach the threshold are
-skipped without being scored (block-max WAND).
+word pairs, so that common words alone bring up nothing. Long items are indexed in parts that
+fit into a passage, since no passage holds enough of a long item as a whole. Each term's list
+of parts is cut into blocks that know their highest weight, and parts that cannot reach their
+threshold are skipped without being scored (block-max WAND). Whether a document repeats an
+item is then decided on the whole item.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from tablesync.llm.words import ALPHANUMERIC, Words, blocks, hashed_words, rolli
 
 #: Words of a passage; passages start every half of that.
 PASSAGE_WORDS = 64
-#: Share of an item's score against itself that a passage has to reach.
+#: Most word pairs of an indexed part. Its words fill half a passage, so that some passage holds all of them.
+PART_PAIRS = PASSAGE_WORDS // 2 - 1
+#: Share of a part's score against itself that a passage has to reach.
 SCORE_SHARE = 0.2
 #: Share of the word triples of both question and answer that the document has to hold.
 OVERLAP = 0.6
 #: Items in one index; a larger benchmark is searched in several rounds.
 INDEX_ITEMS = 50_000
-#: Items in a block of a term's list, and the constants of the BM25 weight.
+#: Parts in a block of a term's list, and the constants of the BM25 weight.
 BLOCK_ITEMS, SATURATION, LENGTH_WEIGHT = 16, 1.2, 0.75
 
 #: What is returned for a document: repeated items with the overlaps of question and answer.
@@ -35,34 +39,36 @@ FOUND = "array<struct<item_id: long, question: double, answer: double>>"
 
 
 class ItemIndex:
-    """BM25 weights of the items' word pairs, and the words of their questions and answers."""
+    """BM25 weights of the word pairs of the items' parts, and the words of their questions and answers."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
         """``items`` are id, question and answer; an empty answer leaves the question to decide."""
         self.ids = [item for item, _, _ in items]
         self.parts = [[hashed_words([part.encode()], ALPHANUMERIC).hashes for part in parts] for _, *parts in items]
-        wholes = [np.concatenate(parts) for parts in self.parts]
-        counts = [np.unique(rolling(words, 2), return_counts=True) for words in wholes]
-        lengths = np.array([len(words) for words in wholes])
+        pairs = [rolling(np.concatenate(parts), 2) for parts in self.parts]
+        cuts = [np.array_split(x, max(-(-len(x) // PART_PAIRS), 1)) for x in pairs]
+        self.owners = np.repeat(np.arange(len(items)), [len(x) for x in cuts])
+        counts = [np.unique(x, return_counts=True) for cut in cuts for x in cut]
+        lengths = np.array([len(x) + 1 for cut in cuts for x in cut])
         mean = max(lengths.mean(), 1) if len(lengths) else 1
-        places = np.repeat(np.arange(len(items)), [len(terms) for terms, _ in counts])
+        places = np.repeat(np.arange(len(counts)), [len(terms) for terms, _ in counts])
         terms = np.concatenate([terms for terms, _ in counts] or [np.zeros(0, np.uint64)])
         times = np.concatenate([n for _, n in counts] or [np.zeros(0)])
         self.terms, kind, found = np.unique(terms, return_inverse=True, return_counts=True)
-        rarity = np.log1p((len(items) - found + 0.5) / (found + 0.5))
+        rarity = np.log1p((len(counts) - found + 0.5) / (found + 0.5))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[places] / mean)
         weights = rarity[kind] * times * (SATURATION + 1) / (times + damping)
-        self.least = SCORE_SHARE * np.bincount(places, weights, len(items))
+        self.least = SCORE_SHARE * np.bincount(places, weights, len(counts))
         order = np.lexsort((places, kind))
-        cuts = np.cumsum(found)[:-1]
-        self.lists = [x.tolist() for x in np.split(places[order], cuts)]
-        self.weights = [x.tolist() for x in np.split(weights[order], cuts)]
+        ends = np.cumsum(found)[:-1]
+        self.lists = [x.tolist() for x in np.split(places[order], ends)]
+        self.weights = [x.tolist() for x in np.split(weights[order], ends)]
         self.block_best = [[max(w[i : i + BLOCK_ITEMS]) for i in range(0, len(w), BLOCK_ITEMS)] for w in self.weights]
         self.best = np.array([max(w, default=0) for w in self.block_best])
         self.lowest = float(self.least[self.least > 0].min(initial=np.inf))
 
     def search(self, terms: list[int]) -> Iterator[int]:
-        """The items whose score for a passage of these distinct terms reaches their threshold."""
+        """The parts whose score for a passage of these distinct terms reaches their threshold."""
         at = dict.fromkeys(terms, 0)
         while at:
             order = sorted(at, key=lambda t: self.lists[t][at[t]])
@@ -86,7 +92,7 @@ class ItemIndex:
             at = {t: at[t] for t in open_terms if at[t] < len(self.lists[t])}
 
     def candidates(self, words: np.ndarray) -> set[int]:
-        """The items that any passage of a text brings up."""
+        """The items of which any passage of a text brings up a part."""
         pairs = rolling(words, 2)
         if not len(pairs) or not len(self.terms):
             return set()
@@ -99,7 +105,7 @@ class ItemIndex:
             passage = np.unique(terms[places[a:b]])
             if self.best[passage].sum() >= self.lowest:
                 found.update(self.search(passage.tolist()))
-        return found
+        return set(self.owners[list(found)].tolist())
 
     def overlaps(self, words: np.ndarray, item: int) -> list[float]:
         """The shares of the word triples of the item's question and answer that the text holds."""

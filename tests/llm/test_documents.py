@@ -97,3 +97,16 @@ def test_benchmark_items_are_found_and_others_left(spark, odd_documents, no_docu
     assert decontamination.repeated_items(documents, benchmark.limit(0)).count() == 0
     assert decontamination.without_repeated_items(odd_documents, benchmark).columns == odd_documents.columns
     assert decontamination.repeated_items(no_documents, benchmark).count() == 0
+
+
+def test_long_benchmark_items_are_found(spark):
+    # Made-up texts: each item is repeated once word for word and once with every twelfth word replaced.
+    choice = random.Random(10)
+    words = ["".join(choice.choices("abcdefgh", k=5)) for _ in range(4000)]
+    items = [choice.choices(words, k=length) for length in (65, 200, 320, 500, 2000)]
+    copies = items + [["new" if i % 12 == 5 else word for i, word in enumerate(item)] for item in items]
+    rows = [(i, " ".join(choice.choices(words, k=45) + copy + choice.choices(words, k=70))) for i, copy in enumerate(copies)]
+    rows += [(10 + i, " ".join(item[: len(item) // 2])) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.repeated_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % 5) for i in range(10)]
