@@ -98,7 +98,8 @@ def classifier(labelled: DataFrame) -> Callable[[Column], Column]:
     though its nearest language is returned. Without labelled texts everything is ``und``.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     rarity = _rarity(labelled)
     quota = TRAINING_DOCUMENTS / max(len(sizes), 1)
 

@@ -17,6 +17,16 @@ def test_languages(spark, sf001, odd_documents, no_documents):
     assert language_id.classifier(no_documents) and odd_documents.select(language_id.classifier(no_documents)("text")["lang"]).distinct().count() == 1
 
 
+def test_language_of_mostly_copies_is_learnt(spark, monkeypatch):
+    # Made-up sentences: nearly all texts of one language are copies of a single page.
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 40)
+    copies = spark.range(20_000).selectExpr("'der Hund und die Katze schlafen' AS text", "'de' AS lang")
+    others = spark.range(20).selectExpr("concat('wir gehen heute durch den Wald ', repeat('und weiter ', int(id))) AS text", "'de' AS lang")
+    english = spark.range(20).selectExpr("concat('we are walking through the forest ', repeat('and further ', int(id))) AS text", "'en' AS lang")
+    language = language_id.classifier(copies.union(others).union(english))
+    assert {r[0] for r in others.select(language("text")["lang"]).collect()} == {"de"}
+
+
 def test_toxicity(spark, sf001, odd_documents, no_documents):
     labels = read(spark, sf001, "labels")
     found = toxicity.document_toxicity(spark, sf001).join(labels, "doc_id")
