@@ -2,7 +2,7 @@
 
 The file source remembers in its checkpoint which files it has taken, so a
 restarted query picks up exactly the files it has not processed; a file is never
-split across micro-batches.  Output is exactly-once in one of three ways:
+split across micro-batches.  Output is exactly-once in one of four ways:
 
 * plain appends go to Spark's file sink, whose metadata log publishes a batch's
   files only when the batch commits (readers of the folder see committed batches
@@ -11,6 +11,8 @@ split across micro-batches.  Output is exactly-once in one of three ways:
   and write each batch into its own ``batch_id`` partition with dynamic partition
   overwrite, so a batch replayed after a crash replaces its earlier partial output
   instead of adding to it;
+* change events and the keyed store that they are found with are published in one commit that
+  names the batch, so a replayed batch is skipped;
 * running aggregates keep their state in the checkpoint's state store and
   replace the complete result table on every batch, which is idempotent too.
 
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablesync.operators import dialects, files, keyed, lines
+from tablesync.operators import changes, dialects, files, keyed, lines
 from tablesync.operators.schema import bind_json_records
 from tablesync.schemas import STAFF_COLUMNS, STAFF_SCHEMA
-from tablesync.sinks.tables import Write, read_rows, table_exists, write_together
+from tablesync.sinks.keyed import replacing, touched_rows
+from tablesync.sinks.tables import Write, last_step, read_rows, table_exists, write_together
 from tablesync.sources.files import relative_path
 
 BATCH_COLUMN = "batch_id"
@@ -212,6 +215,44 @@ def stream_skip_redelivered(
     return run_to_end(arriving, lambda w: w.foreachBatch(publish), checkpoint)
 
 
+def stream_change_events(
+    spark: SparkSession,
+    folder: str,
+    manifest: DataFrame,
+    store: str,
+    events: str,
+    checkpoint: str,
+    schema: StructType = STAFF_SCHEMA,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Arriving export files → a table of change events, while the keyed ``store`` follows the files.
+
+    The store holds the state of every id between batches, so its rows at the first start are what the
+    first records are compared with. Files apply in arrival order (see ``change_events``). A batch
+    publishes its events and the new state in one commit, which also names the batch: if
+    it is replayed after a crash, it is known and left out. Keep a large store in parts by key
+    (``sinks.keyed.keep_in_parts``), so that a batch reads and replaces only the parts of its ids.
+    """
+    arriving = file_lines_stream(spark, folder, max_files_per_trigger, with_position=True)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        if last_step(s, events, checkpoint) >= batch_id:
+            return
+        records = dialects.parse_lines_lenient(_positions(batch), schema).where(F.col("id").isNotNull())
+        records = records.join(manifest.select("path", "delivered_at"), "path").persist()
+        try:
+            rows, parts = touched_rows(s, records, store)
+            newest = keyed.one_row_per_key(records, ["id"], ["delivered_at", "path", "line_no"], columns=STAFF_COLUMNS)
+            state = replacing(s, keyed.merge_by_key(rows, newest), store, parts)
+            found = changes.change_events(records, rows)
+            write_together(s, [Write(found, events, "append"), state], run=checkpoint, step=batch_id)
+        finally:
+            records.unpersist()
+
+    return run_to_end(arriving, lambda w: w.foreachBatch(publish), checkpoint)
+
+
 VERSION_ORDER = ("export_date", "delivered_at", "path", "line_no")
 
 
