@@ -192,3 +192,26 @@ def missing_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
     return wanted.select("*", *person).join(ids, ["_name", "_city"], "left").select(
         F.when(F.col("_ids") == 1, F.col("_id")).alias("id"), *VALUE_COLUMNS, F.coalesce("_ids", F.lit(0)).alias("candidates")
     )
+
+
+def column_counts(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: its position, SQL type, rows, nulls and distinct other values.
+
+    Values are counted one column after another, so a frequent value is combined before the shuffle.
+    """
+    counts = [F.count(F.lit(1)).alias("_rows")]
+    for i, column in enumerate(table.columns):
+        counts += [F.count(F.col(column)).alias(f"_filled{i}"), F.count_distinct(F.col(column)).alias(f"_distinct{i}")]
+    rows = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(i + 1).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString().upper()).alias("column_type"),
+            F.col("_rows").alias("cnt"),
+            (F.col("_rows") - F.col(f"_filled{i}")).alias("null_count"),
+            F.col(f"_distinct{i}").alias("distinct_count"),
+        )
+        for i, field in enumerate(table.schema.fields)
+    ]
+    return table.agg(*counts).select(F.explode(F.array(*rows)).alias("column")).select("column.*")

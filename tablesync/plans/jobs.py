@@ -182,7 +182,7 @@ def job_full_run(
         try:
             result.reports[name] = step()
         except Exception as exc:  # the chain stops at the first failed step, as a scheduler would
-            result.failed_step, result.error = name, str(exc).splitlines()[0][:500]
+            result.failed_step, result.error = name, str(exc).partition("\n")[0][:500]
             log.warning("step %s failed: %s", name, result.error)
             break
         result.completed.append(name)
@@ -204,12 +204,13 @@ def strict_ingest_quarantine(
 def json_feed_to_landing(
     spark: SparkSession, feed_lines: DataFrame, schema: StructType, landing_table: str, quarantine: str
 ) -> list[int]:
-    """Append conforming JSON records to the landing table and quarantine the other lines, together."""
-    bound = bind_json_records(feed_lines, schema)
+    """Append conforming JSON records to the landing table and quarantine the other lines, together.
+
+    Fields of ``schema`` that the landing table lacks become new columns at its end.
+    """
+    bound = bind_json_records(feed_lines.withColumn("_text", F.col("value")), schema)
     good = bound.where("valid").select(*[f.name for f in schema.fields]).to(nullable_copy(schema))
-    bad = bound.where(~F.col("valid")).select("path", "line_no").join(
-        feed_lines.select("path", "line_no", "value"), ["path", "line_no"]
-    )
+    bad = bound.where(~F.col("valid")).select("path", "line_no", F.col("_text").alias("value"))
     ensure_table(spark, landing_table, nullable_copy(schema))
     return write_together(spark, [Write(good, landing_table, "append"), Write(bad, quarantine, "append")])
 

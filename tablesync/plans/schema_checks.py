@@ -98,25 +98,31 @@ def _json_kind_ok(name: str, integer: bool) -> str:
     return f"({t} IS NULL OR {t} IN ('NULL', 'VARCHAR'))"
 
 
-JSON_BINDING_SQL = f"""
+def json_binding_sql(*more_integers: str) -> str:
+    """Reference SQL of :func:`apply_declared_schema`, with further integer fields at the end."""
+    integers, names = ("id", "age", "salary", *more_integers), (*_STAFF, *more_integers)
+    return f"""
 WITH docs AS (
   SELECT path, line_no, CASE WHEN json_valid({q.trim('value')}) THEN {q.trim('value')} END AS doc FROM json_lines
 ), checked AS (
   SELECT path, line_no, doc,
     coalesce(json_type(doc) = 'OBJECT'
-      AND {" AND ".join(_json_kind_ok(n, n in ("id", "age", "salary")) for n in _STAFF)}, false) AS valid
+      AND {" AND ".join(_json_kind_ok(n, n in integers) for n in names)}, false) AS valid
   FROM docs
 )
 SELECT path, line_no, valid,
   {", ".join(
       f"CASE WHEN valid THEN TRY_CAST(json_extract_string(doc, '$.\"{n}\"') AS BIGINT) END AS {n}"
-      if n in ("id", "age", "salary") else
+      if n in integers else
       f"CASE WHEN valid THEN json_extract_string(doc, '$.\"{n}\"') END AS {n}"
-      for n in _STAFF)}
+      for n in names)}
 FROM checked
 """
 
 
+JSON_BINDING_SQL = json_binding_sql()
+
+
 def feed_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that the JSON feeds carry, with the kinds of value found under it."""
     declared = declared_struct(read_dataset_table(spark, folder, "schema_fields"), "staff")

@@ -8,7 +8,8 @@ of steps.  So the steps' change sets are computed
 once, by one distributed job, into a staging table partitioned by step.
 Committing step *k* moves that one partition folder into the applied-changes log.
 It is a single rename, so a step is either fully applied or not at all, and a
-commit moves no data.  The store's state is the starting rows plus the applied
+commit moves no data.  A replay's steps carry an entry on their file, which appears with them
+(:func:`replay_progress`).  The store's state is the starting rows plus the applied
 changes, newest first: one aggregation.  A run that stops resumes after its last
 committed step.
 
@@ -18,7 +19,7 @@ target table once, at its end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,9 +74,14 @@ def apply_in_steps(
     work: str,
     order: Sequence[str],
     stop_after: int | None = None,
+    entries: DataFrame | None = None,
+    before_commit: Callable[[int], None] | None = None,
 ) -> int:
     """Stage ``changes`` (staff columns, ``step`` and ``order`` columns) and commit them step by step.
 
+    ``entries`` adds one row of ``step`` and ``entry`` to each step, also to those without
+    changes, and is committed with it. ``before_commit`` is called with each step when all but its commit is done.
+
     Within a step the greatest change by ``order`` wins per id.  Returns the number
     of steps committed by this call; ``stop_after`` ends the call after that many,
     as an interrupted run would.  ``changes`` is not needed once they are staged.  Rows are
@@ -87,6 +93,8 @@ def apply_in_steps(
         per_step = keyed.one_row_per_key(
             changes, ["id", STEP], order, columns=["id", STEP, *order, *STAFF_COLUMNS[1:]]
         )
+        if entries is not None:
+            per_step = per_step.unionByName(entries, allowMissingColumns=True)
         per_step.hint("rebalance", F.col(STEP)).write.mode("overwrite").partitionBy(STEP).parquet(staged)
     done = committed_steps(spark, log)
     steps = sorted(set(_step_folders(spark, staged)) | set(done))
@@ -97,6 +105,8 @@ def apply_in_steps(
             continue
         if stop_after is not None and applied >= stop_after:
             break
+        if before_commit:
+            before_commit(step)
         _publish_step(spark, staged, log, step)
         applied += 1
     return applied
@@ -108,7 +118,7 @@ def state_after_steps(spark: SparkSession, start: DataFrame, work: str, order: S
     base = start.select(*STAFF_COLUMNS, F.lit(-1).cast("long").alias(STEP), *[F.lit(None).alias(o) for o in order])
     if not table_exists(spark, log):
         return start.select(*STAFF_COLUMNS)
-    applied = read_rows(spark, log).select(*STAFF_COLUMNS, F.col(STEP).cast("long"), *order)
+    applied = read_rows(spark, log).where("id IS NOT NULL").select(*STAFF_COLUMNS, F.col(STEP).cast("long"), *order)
     base = base.select(*STAFF_COLUMNS, STEP, *[F.col(o).cast(applied.schema[o].dataType) for o in order])
     return keyed.one_row_per_key(base.unionByName(applied), ["id"], [STEP, *order], columns=list(STAFF_COLUMNS))
 
@@ -138,11 +148,39 @@ def day_steps(files: DataFrame) -> DataFrame:
 
 
 def replay_files_in_order(
-    spark: SparkSession, records: DataFrame, files: DataFrame, work: str, stop_after: int | None = None
+    spark: SparkSession,
+    records: DataFrame,
+    files: DataFrame,
+    work: str,
+    stop_after: int | None = None,
+    before_commit: Callable[[int], None] | None = None,
 ) -> int:
-    """Commit each file's records as one step, in arrival order; the last line of an id in a file wins."""
-    changes = _dated(records, files).join(file_steps(files), "path")
-    return apply_in_steps(spark, changes, work, list(REPLAY_ORDER), stop_after)
+    """Commit each file's records as one step, in arrival order; the last line of an id in a file wins.
+
+    Every file of the manifest is a step, also one without records.
+    """
+    steps = file_steps(files)
+    changes = _dated(records, files).join(steps, "path")
+    counts = records.where("id IS NOT NULL").groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    entry = F.struct("path", F.coalesce("records", F.lit(0)).alias("records")).alias("entry")
+    entries = steps.join(counts, "path", "left").select(STEP, entry)
+    return apply_in_steps(spark, changes, work, list(REPLAY_ORDER), stop_after, entries, before_commit)
+
+
+def replay_progress(spark: SparkSession, files: DataFrame, work: str) -> DataFrame:
+    """How far a replay has come: a row for each committed step, and one for the step to go on with.
+
+    ``records`` counts the records that a step upserted, repeated ids included.
+    """
+    log = f"{work}/applied_changes"
+    done = committed_steps(spark, log)
+    following = file_steps(files).where(F.col(STEP) == max(done, default=0) + 1)
+    resume = following.select(F.col(STEP).cast("long"), "path", F.lit("resume").alias("status"), F.lit(0).cast("long").alias("records"))
+    if not done:
+        return resume
+    entries = read_rows(spark, log).where("entry IS NOT NULL")
+    committed = entries.select(F.col(STEP).cast("long"), "entry.path", F.lit("committed").alias("status"), "entry.records")
+    return committed.union(resume)
 
 
 def backfill_by_export_date(

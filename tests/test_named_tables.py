@@ -55,3 +55,52 @@ def test_load_from_arguments(spark, tmp_path, database):
     with pytest.raises(SystemExit):
         load.run(spark, arguments[:4])
     assert loaded.count() == 2
+
+
+def test_a_copy_takes_other_columns_and_a_failed_one_leaves_the_old_table(spark, database, monkeypatch):
+    source, dest, managed = (f"{database}.{t}" for t in ("source", "dest", "managed"))
+    catalog.replace_named_table(spark.createDataFrame([("x", 1.5)], "word string, share double"), source)
+    catalog.replace_named_table(spark.range(3), dest)
+    spark.range(4).write.saveAsTable(managed)
+
+    sql = spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text: sql("SELECT raise_error('stopped')").collect() if "_new_" in text else sql(text))
+    with pytest.raises(Exception, match="stopped"):
+        catalog.copy_named_table(spark, source, dest)
+    monkeypatch.undo()
+    assert spark.table(dest).columns == ["id"] and spark.table(dest).count() == 3
+
+    for table in (dest, managed):
+        assert catalog.copy_named_table(spark, source, table) == 1
+        assert spark.table(table).dtypes == [("word", "string"), ("share", "double")]
+        assert [tuple(r) for r in spark.table(table).collect()] == [("x", 1.5)]
+    kept = [t.name for t in spark.catalog.listTables(database) if t.name.startswith("managed_old_")]
+    assert len(kept) == 1 and spark.table(f"{database}.{kept[0]}").count() == 4
+
+
+def test_an_upsert_between_named_tables_refuses_null_ids(spark, database):
+    source, store = f"{database}.source", f"{database}.store"
+    catalog.replace_named_table(spark.createDataFrame([(None, "a"), (2, "b")], "id long, name string"), source)
+    catalog.replace_named_table(spark.createDataFrame([(2, "old")], "id long, name string"), store)
+    with pytest.raises(Exception, match="null key"):
+        catalog.upsert_named_table(spark, source, store)
+    assert _names(spark, store) == [(2, "old")]
+
+
+def test_text_csv_and_strict_loads_from_arguments(spark, tmp_path, database):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("id,name,age,city,department,salary\n1,Ann,30,Oslo,ops,10\n")
+    (tmp_path / "bad.csv").write_text("1,Ann,thirty,Oslo,ops,10\n")
+
+    def rows(dialect, files, table):
+        load.run(spark, ["--dialect", dialect, "--input", str(tmp_path / files), "--table", f"{database}.{table}"])
+        return [tuple(r) for r in spark.table(f"{database}.{table}").collect()]
+
+    assert {v for v, _ in rows("text", "in", "notes")} == {"id,name,age,city,department,salary", "1,Ann,30,Oslo,ops,10"}
+    assert len({at for _, at in rows("text", "in", "notes")}) == 1
+    assert rows("csv", "in", "typed") == rows("strict", "in", "strict") == [(1, "Ann", 30, "Oslo", "ops", 10)]
+    with pytest.raises(Exception, match="malformed integer"):
+        rows("strict", "bad.csv", "strict")
+    assert spark.table(f"{database}.strict").count() == 1
+    with pytest.raises(SystemExit):
+        load.run(spark, ["--dialect", "lenient", "--input", "x", "--table", f"{database}.typed"])
