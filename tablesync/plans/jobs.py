@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tablesync.operators import dialects, hooks, keyed, landing, lines, periods
 from tablesync.operators.schema import bind_json_records
 from tablesync.schemas import KEY_COLUMNS, STAFF_COLUMNS, STAFF_CSV_SCHEMA, STAFF_SCHEMA, nullable_copy
+from tablesync.sinks.catalog import replace_named_table, upsert_named_table
 from tablesync.sinks.keyed import SyncReport, sync_rules_table, upsert_by_key, upsert_with_quarantine
 from tablesync.sinks.tables import (
     Write,
@@ -298,9 +299,11 @@ def mirror_store(spark: SparkSession, source: DataFrame, target: str, quarantine
     return dict(changes.get)
 
 
-def sync_clean_rows(
-    spark: SparkSession, landing_rows: DataFrame, copy: str, keyed_store: str, sql_store: str
-) -> list[SyncReport]:
-    """Replace ``copy`` by the landing rows that meet the targets' rules, then sync both stores from it."""
-    overwrite_table(landing_rows.select(*STAFF_COLUMNS).where(F.size(landing.broken_rules()) == 0), copy)
-    return [job_sync_keyed(spark, copy, keyed_store), job_sync_sql(spark, copy, sql_store)]
+def sync_clean_tables(spark: SparkSession, source: str, copy: str, keyed_store: str, sql_store: str) -> list[SyncReport]:
+    """Replace ``copy`` by the rows of ``source`` that meet the targets' rules, then sync both stores from it.
+
+    All four are tables of the catalog, named as ``database.table``. Returns a report for each store.
+    """
+    clean = spark.table(source).select(*STAFF_COLUMNS).where(F.size(landing.broken_rules()) == 0)
+    replace_named_table(clean, copy, new_columns=True)
+    return [upsert_named_table(spark, copy, keyed_store), upsert_named_table(spark, copy, sql_store, with_rules=True)]

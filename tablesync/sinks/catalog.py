@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators.keyed import merge_by_key
-from tablesync.sinks.keyed import refusing_null_keys
+from tablesync.sinks.keyed import SyncReport, refusing_broken_rules, refusing_null_keys
 from tablesync.sinks.tables import transfer_counts
 
 
@@ -77,6 +77,13 @@ def copy_named_table(spark: SparkSession, source: str, dest: str) -> int:
     return replace_named_table(spark.table(source), dest, new_columns=True)
 
 
-def upsert_named_table(spark: SparkSession, source: str, target: str) -> int:
-    """Upsert all rows of ``source`` into ``target`` by id; nothing is deleted, and a null id refuses the upsert."""
-    return replace_named_table(merge_by_key(spark.table(target), refusing_null_keys(spark.table(source))), target)
+def upsert_named_table(spark: SparkSession, source: str, target: str, with_rules: bool = False) -> SyncReport:
+    """Upsert all rows of ``source`` into ``target`` by id; nothing is deleted.
+
+    A null id refuses the upsert, and ``with_rules`` any row that breaks a rule of the SQL target.
+    """
+    rows, read = transfer_counts(spark.table(source))
+    rows = refusing_broken_rules(rows) if with_rules else refusing_null_keys(rows)
+    replace_named_table(merge_by_key(spark.table(target), rows), target)
+    count = int(read.get["rows"])
+    return SyncReport(count, count)

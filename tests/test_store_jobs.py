@@ -1,11 +1,14 @@
 """Mirrors, clean syncs and nightly runs on a few rows each."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
 from tablesync.operators import periods
 from tablesync.plans import jobs
+from tablesync.sinks.catalog import replace_named_table, upsert_named_table
+from tablesync.sinks.keyed import SyncReport
 from tablesync.sinks.tables import overwrite_table, read_rows
 
 STAFF = "id long, name string, age long, city string, department string, salary long"
@@ -38,14 +41,21 @@ def test_mirror_deletes_and_keeps_the_target_row_of_a_refused_one(spark, tmp_pat
     assert again == {"inserted": 0, "updated": 0, "deleted": 0, "refused": 2}
 
 
-def test_clean_sync_changes_both_stores(spark, tmp_path, store):
-    other, copy = str(tmp_path / "other"), str(tmp_path / "copy")
-    overwrite_table(staff(spark, (9, "z", 90)), other)
-    rows = staff(spark, (None, "no id", 1), (1, "new", 11), (1, "new", 11), (7, "y" * 101, 70))
-    jobs.sync_clean_rows(spark, rows, copy, store, other)
-    assert read_rows(spark, copy).count() == 2
-    assert stored(spark, store) == {1: ("new", 11), 2: ("b", 20), 3: ("c", None), 4: ("d", 40)}
-    assert stored(spark, other) == {1: ("new", 11), 9: ("z", 90)}
+def test_clean_sync_changes_both_named_stores(spark, tmp_path):
+    database = f"clean_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/{database}'")
+    source, copy, keyed, sql = (f"{database}.{t}" for t in ("source", "copy", "keyed", "sql"))
+    replace_named_table(staff(spark, (None, "no id", 1), (1, "new", 11), (1, "new", 11), (7, "y" * 101, 70)), source)
+    replace_named_table(staff(spark, (1, "a", 10), (2, "b", 20)), keyed)
+    replace_named_table(staff(spark, (9, "z", 90)), sql)
+    assert jobs.sync_clean_tables(spark, source, copy, keyed, sql) == [SyncReport(2, 2)] * 2
+    state = lambda table: {r.id: (r.name, r.salary) for r in spark.table(table).collect()}
+    assert spark.table(copy).count() == 2
+    assert state(keyed) == {1: ("new", 11), 2: ("b", 20)} and state(sql) == {1: ("new", 11), 9: ("z", 90)}
+    with pytest.raises(Exception, match="text_length|name|rule"):
+        upsert_named_table(spark, source, sql, with_rules=True)
+    assert state(sql) == {1: ("new", 11), 9: ("z", 90)}
+    spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def test_nightly_log_tells_stale_from_changed_ids(spark, tmp_path, store):
