@@ -162,8 +162,14 @@ class BytePairs:
         firsts = before[starts]
         lengths = np.diff(firsts, append=len(data))
         place = np.arange(len(data)) - np.repeat(firsts, lengths)
-        values = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * powers(np.uint64(0x9E3779B97F4A7C15), int(lengths.max()))[place]
+        letters = np.frombuffer(data, np.uint8)
+        values = (letters.astype(np.uint64) + np.uint64(1)) * powers(np.uint64(0x9E3779B97F4A7C15), int(lengths.max()))[place]
         _, example, kind = np.unique(mixed(np.add.reduceat(values, firsts)), return_index=True, return_inverse=True)
+        place += np.repeat(firsts[example[kind]], lengths)
+        other = letters != letters[np.minimum(place, len(letters) - 1, out=place)]
+        other = np.flatnonzero(np.logical_or.reduceat(other, firsts) | (lengths != lengths[example[kind]]))
+        kind[other] = np.arange(len(example), len(example) + len(other))  # equal hashes of different pieces
+        example = np.concatenate([example, other])
         cut = zip(firsts[example].tolist(), (firsts + lengths)[example].tolist(), strict=True)
         found = [self._ids(data[a:b]) for a, b in cut]
         counts = np.fromiter(map(len, found), np.int64, len(found))
@@ -252,8 +258,10 @@ def round_trip(documents: DataFrame, path: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"].iloc[first : first + len(block)].to_numpy(), **found})
                 first += len(block)
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(both, f"doc_id {kind}, ids binary, offsets binary, decoded binary")
+    # Ids travel as text, because pandas rounds integers beside a missing one.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    found = texts.mapInPandas(both, "doc_id string, ids binary, offsets binary, decoded binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,23 +193,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored. A-Z count
     as a-z, words are split at white space, and a document with fewer words than a shingle
     is one shingle. Returns a row for each row: ``doc_id``, ``n_shingles`` (distinct ones),
-    ``component_id`` (the smallest ``doc_id`` that can be reached over links) and
-    ``text_hash``, which tells apart texts with one id. Null and empty texts, and texts of
+    ``component_id`` (the smallest ``doc_id`` that can be reached over links),
+    ``text_hash``, which tells apart texts with one id, and ``linked_group``, which tells apart groups
+    whose smallest ids are equal. Null and empty texts, and texts of
     white space, have no shingles and are linked with nothing: their component is their own
     id. A row without an id belongs to the group of its text like any other.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    described = kept(
-        texts.mapInPandas(_described, "doc_id long, text_hash long, n_shingles long, same long, keys array<long>")
+    # Ids travel as text, because pandas rounds integers beside a missing one.
+    described = texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _described, "doc_id string, text_hash long, n_shingles long, same long, keys array<long>"
     )
+    described = kept(described.withColumn("doc_id", F.col("doc_id").cast("long")))
     linkable = described.where("same IS NOT NULL")
     groups = connected_components(_links(texts, linkable)).toDF("same", "first")
     named = linkable.groupBy("same").agg(F.min("doc_id").alias("doc_id")).join(groups, "same", "left")
     named = named.withColumn("first", F.coalesce("first", "same"))
     components = named.groupBy("first").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(components, "first").select("same", "component_id")
+    named = named.join(components, "first").select("same", "component_id", F.col("first").alias("linked_group"))
     return described.join(named, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", "linked_group"
     )
 
 
@@ -226,9 +229,13 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     repeated = found.where("doc_id = component_id AND n_shingles > 0").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return left
-    repeated = repeated.select(F.col("doc_id").alias("_id"))
-    again = left.join(repeated, left["doc_id"] == repeated["_id"], "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, left["doc_id"] == repeated["_id"], "left_anti").unionByName(again)
+    again = found.where("n_shingles > 0").join(repeated.select("doc_id"), "doc_id").select("doc_id", "text_hash", "linked_group").distinct()
+    again = again.toDF("_id", "_hash", "_group")
+    of_row = (left["doc_id"] == again["_id"]) & (F.xxhash64(left["text"]) == again["_hash"])
+    # Packed into one column, since the documents may have columns of any name.
+    rows = left.select(F.struct(*[left[c] for c in left.columns]).alias("row"), left["doc_id"].alias("id"), F.xxhash64("text").alias("hash"))
+    one_each = rows.join(again, (rows["id"] == again["_id"]) & (rows["hash"] == again["_hash"])).dropDuplicates(["_id", "_group"])
+    return left.join(again, of_row, "left_anti").unionByName(one_each.select("row.*"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,22 @@ def test_tokens_equal_the_library_and_decode_to_the_text():
         assert pairs.decode(ids, pairs.offsets(ids)) == text.encode()
 
 
+def test_different_pieces_with_equal_hashes_keep_their_tokens(spark):
+    letters = "a"
+    while len(letters) < 2048:  # a sequence and its mirror, which polynomial hashes cannot tell apart
+        letters += letters.translate(str.maketrans("ab", "ba"))
+    texts = [letters, letters.translate(str.maketrans("ab", "ba")), letters, "a b"]
+    pairs = byte_pairs.byte_pairs(RANKS)
+    assert [x.tolist() for x in pairs.encode(texts)] == [pairs.merge(t) for t in texts[:3]] + [pairs.merge("a") + pairs.merge(" b")]
+    assert [pairs.decode(x, pairs.offsets(x)).decode() for x in pairs.encode(texts)] == texts
+
+
+def test_round_trip_keeps_large_ids_beside_a_missing_one(spark):
+    ids = [2**60 + 1, None, 2**60 + 3]
+    documents = spark.createDataFrame([(i, "x") for i in ids], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in byte_pairs.round_trip(documents, RANKS).collect()] == ids
+
+
 def test_round_trip_of_odd_documents(spark, odd_documents, no_documents):
     rows = byte_pairs.round_trip(odd_documents, RANKS).collect()
     assert Counter((r.doc_id, bytes(r.decoded).decode()) for r in rows) == Counter((r.doc_id, r.text or "") for r in odd_documents.collect())

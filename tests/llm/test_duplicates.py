@@ -55,10 +55,17 @@ def test_odd_documents(odd_documents, no_documents):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(odd_documents).collect()}
     assert found == {(1, 0, 1), (2, 0, 2), (3, 0, 3), (None, 2, 5), (5, 2, 5), (5, 1, 5), (6, 1, 6)}
     left = near_duplicates.without_near_duplicates(odd_documents)
-    assert left.count() == 6 and near_duplicates.without_near_duplicates(odd_documents.selectExpr("*", "1 AS _id", "2 AS _hash")).count() == 6
+    assert left.count() == 7 and near_duplicates.without_near_duplicates(odd_documents.selectExpr("*", "1 AS _id", "2 AS _hash")).count() == 7
     assert left.columns == odd_documents.columns and near_duplicates.without_near_duplicates(no_documents).count() == 0
 
 
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    rows = [(2**60 + i, f"text number {i}") for i in (1, 3, 5)] + [(None, "no id")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = near_duplicates.near_duplicates(documents).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i, _ in rows}
+
+
 def test_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "CELL_VECTORS", 20)
     random_numbers = np.random.default_rng(4)
