@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model, Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import kept, read
+from tablesync.llm.tables import kept, new_folder, read
 
 #: Rules of host and path; the longest that fits a url decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -50,14 +50,18 @@ def _grams(host: Column, path: Column) -> Column:
     return F.concat(of(host, "h"), of(path, "p"))
 
 
-def fitted(labelled: DataFrame) -> Model | None:
+def fitted(labelled: DataFrame) -> PipelineModel | None:
     """A classifier of urls from ``host``, ``path`` and ``label`` (1.0: block); null where a class is missing."""
     sample = kept(labelled.orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_URLS))
     if sample.select("label").distinct().count() < 2:
         return None
     grams = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(regParam=0.01, maxIter=30)
-    return Pipeline(stages=[grams, regression]).fit(sample.select("label", _grams(F.col("host"), F.col("path")).alias("grams")))
+    model = Pipeline(stages=[grams, regression]).fit(sample.select("label", _grams(F.col("host"), F.col("path")).alias("grams")))
+    # A fitted model holds its session, which can't be sent to tasks once it has observed metrics; a stored one doesn't.
+    stored = new_folder(labelled.sparkSession, "url-model")
+    model.save(stored)
+    return PipelineModel.load(stored)
 
 
 def judged(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None) -> DataFrame:

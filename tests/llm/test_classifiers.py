@@ -1,6 +1,9 @@
 """Trained classifiers on documents and addresses that they have not seen."""
 
+import time
+
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablesync.llm import language_id, toxicity, url_filter
@@ -42,6 +45,39 @@ def test_passages_are_maximal():
     assert toxicity.top_passages(np.array([-1.0, -2.0])) == [] and toxicity.top_passages(np.zeros(0)) == []
 
 
+def _best_first(weights, first, end):
+    """The maximal passages by definition: the highest sum, then those to its left and right."""
+    sums = [(weights[a:b].sum(), a, b) for a in range(first, end) for b in range(a + 1, end + 1)]
+    total, a, b = max(sums, default=(0, 0, 0))
+    return [*_best_first(weights, first, a), (a, b), *_best_first(weights, b, end)] if total > 0 else []
+
+
+def test_passages_equal_their_definition():
+    random = np.random.default_rng(1)
+    for length in range(300):
+        weights = random.normal(-0.2, 1, length % 15)
+        assert [(a, b) for a, b, _ in toxicity.top_passages(weights)] == _best_first(weights, 0, len(weights))
+
+
+def test_passage_search_is_linear():
+    start = time.perf_counter()
+    for dip in (-3.0, -0.5):
+        toxicity.top_passages(np.tile([2.0, dip, 1.0, dip], 50_000))
+    assert time.perf_counter() - start < 10  # a quadratic search takes many minutes
+
+
+def test_toxic_words_are_found_in_scripts_without_spaces_and_behind_equal_beginnings(spark):
+    # Made-up sentences; the toxic ones hold one more word, which starts like a harmless one.
+    harmless, toxic = "今日は天気がいいので散歩に行きます。", "今日は天気がいい馬鹿野郎ので散歩に行きます。"
+    rows = [(i, f"{harmless * (i % 7 + 1)}{toxic * (i % 2)} interest{'ingly' if i % 4 else ''} {i}", i % 2) for i in range(400)]
+    rows += [(1000 + i, f"we saw {i} comparab{'shame' if i % 2 else 'le'} houses", i % 2) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.scorer(documents, documents)
+    unseen = [harmless * 50, harmless * 20 + toxic + harmless * 20, "many comparable trees", "many comparabshame trees"]
+    found = spark.createDataFrame(list(enumerate(unseen)), "id int, text string").select("id", score("text")["score"]).collect()
+    assert [chance >= 0.5 for _, chance in sorted(found)] == [False, True, False, True]
+
+
 def test_urls(spark):
     urls = {
         "http://A.example.NET/x?y": ("a.example.net", "/x", "net/", "block"),
@@ -61,7 +97,8 @@ def test_urls(spark):
 
 
 def test_url_classifier_on_unseen_urls(spark):
-    # Made-up addresses: spam hosts are to be blocked.
+    # Made-up addresses: spam hosts are to be blocked. Metrics observed before must not keep the model from its tasks.
+    spark.range(5).observe(Observation(), F.count("*").alias("rows")).collect()
     urls = spark.range(600).selectExpr("id AS page_id", "concat('http://', if(id % 2 = 0, 'casino', 'library'), id, '.test/', id * 7) AS url", "double(id % 2 = 0) AS label")
     found = url_filter.judged(urls.where("page_id >= 400"), {}, urls.where("page_id < 400")).join(urls, "page_id")
     assert found.where("(verdict = 'block') != (label = 1)").count() <= 4
