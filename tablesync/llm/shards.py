@@ -2,7 +2,8 @@
 
 The rows of every source are shuffled and numbered. A row's place in its source, as a
 fraction of the source, is its place in the whole order, so that each stretch of the order
-holds every source in proportion. The order is then cut into shards of equal length.
+holds every source in proportion. Every source starts at an offset of its own, which spreads
+sources of a few rows over the whole order. The order is then cut into shards of equal length.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from tablesync.llm.tables import kept, read
 
 
+def _random(*values: str | Column) -> Column:
+    """A number from 0 to 1 that the values decide."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
+
+
 def numbered(rows: DataFrame, group: list[str], fraction: str, order: list[str | Column], blocks: int) -> DataFrame:
     """``rows`` with ``place`` (from 0) and ``total`` within their group, ordered by ``fraction`` and ``order``.
 
@@ -47,10 +53,9 @@ def mixed_shards(documents: DataFrame, shards: int, seed: int = 0, stratum: str
     size, crc = F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(8).cast("long"), F.crc32(F.coalesce("text", F.lit("")))
     rows = kept(documents.select("doc_id", F.col(stratum).alias("stratum"), size.alias("size"), crc.alias("text_crc32")))
     blocks = isqrt(rows.count()) + 1
-    shuffled = F.xxhash64(F.lit(seed), "doc_id", "text_crc32", "size")
-    rows = rows.withColumn("shuffled", F.shiftrightunsigned(shuffled, 11) / F.lit(float(1 << 53)))
+    rows = rows.withColumn("shuffled", _random(F.lit(seed), "doc_id", "text_crc32", "size"))
     in_source = numbered(rows, ["stratum"], "shuffled", ["doc_id", "text_crc32"], blocks)
-    fraction = (F.col("place") + 0.5) / F.col("total")
+    fraction = (F.col("place") + _random(F.lit(seed), F.lit("offset"), "stratum")) / F.col("total")
     in_source = kept(in_source.select("doc_id", "size", "text_crc32", "shuffled", fraction.alias("fraction")))
     ordered = numbered(in_source.withColumn("all", F.lit(0)), ["all"], "fraction", ["shuffled", "doc_id"], blocks)
     ordered = ordered.withColumn("shard", F.expr(f"place * {shards} div total"))
