@@ -2,7 +2,8 @@
 
 A stretch of a notice shows as many matches between text and notice that lie on one
 diagonal, that is, with the same distance between both positions. Words left out or put in
-shift the diagonal a little, so close diagonals are joined.
+shift the diagonal a little, so close diagonals are joined. The words of such a span are then
+held against all words of the clause, and where clauses overlap, the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -14,25 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.notices import CLAUSES
 from tablesync.llm.tables import read
 from tablesync.llm.words import ALPHANUMERIC, blocks, hashed_words, rolling
 
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Openings of common notices, by label.
-NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "Released under the MIT License."),
-    ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("all-rights-reserved", "All rights reserved."),
-]
-#: Words of a match, the widest gap between joined diagonals, and the share of a notice, up to so many words, to be found.
-GRAM, DIAGONAL_GAP, LEAST_SHARE, ENOUGH_WORDS = 3, 3, 0.75, 12
+#: Words of a match, clause words for each step between joined diagonals, the widest such step, and the least fit.
+GRAM, WORDS_A_STEP, WIDEST_STEP, LEAST_FIT = 3, 6, 8, 0.85
 
 BASE = "n_words long, n_base long, first_word long, last_word long, base_labels array<string>"
 
@@ -79,31 +69,43 @@ def _grams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def notice_spans(texts: DataFrame) -> DataFrame:
-    """``text_hash``, ``label``, ``first_word``, ``last_word`` and ``share`` of every notice found.
+    """``text_hash``, ``label``, ``first_word``, ``last_word`` and ``fit`` of every clause found.
 
-    ``texts`` has ``text_hash`` and ``text``; copies of one text give one result. Matches are
-    counted by diagonal, close diagonals are joined, and a span stays if it holds enough of
-    the notice's own words.
+    ``texts`` has ``text_hash`` and ``text``; copies of one text give one result. ``fit`` is the
+    share of the words of span and clause that both have in the same order, in runs of at least
+    ``GRAM`` words. Of spans that overlap, the best fitting one stays, then the longest.
     """
-    rows = []
-    for notice, (label, text) in enumerate(NOTICES):
-        words = _word_hashes(text)
-        rows += [(int(gram), notice, i, len(words), label) for i, gram in enumerate(rolling(words, GRAM).view(np.int64))]
-    notices = texts.sparkSession.createDataFrame(rows, "gram long, notice int, place int, words int, label string")
+    clauses, rows = [(label, _word_hashes(clause)) for label, found in CLAUSES.items() for clause in found], []
+    for clause, (label, words) in enumerate(clauses):
+        rows += [(int(gram), clause, i, len(words), label) for i, gram in enumerate(rolling(words, GRAM).view(np.int64))]
+    notices = texts.sparkSession.createDataFrame(rows, "gram long, clause int, place int, words int, label string")
     grams = texts.where("text IS NOT NULL").mapInPandas(_grams, "text_hash long, grams array<long>")
     places = grams.select("text_hash", F.posexplode("grams").alias("at", "gram"))
-    votes = places.join(F.broadcast(notices), "gram").distinct().withColumn("diagonal", F.col("at") - F.col("place"))
-    diagonals = votes.groupBy("text_hash", "notice", "label", "words", "diagonal").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("votes"), F.min("place").alias("low")
-    )
-    by_notice = Window.partitionBy("text_hash", "notice").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_notice) > DIAGONAL_GAP, F.lit(True))
-    joined = diagonals.withColumn("span", F.sum(apart.cast("int")).over(by_notice)).groupBy("text_hash", "notice", "label", "words", "span")
-    spans = joined.agg(
-        F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"), (F.sum("votes") + (GRAM - 1) * F.count("*")).alias("matched")
+    votes = places.join(F.broadcast(notices), "gram").drop("gram").distinct().withColumn("diagonal", F.col("at") - F.col("place"))
+    by_clause = Window.partitionBy("text_hash", "clause").orderBy("diagonal")
+    step = F.least(F.floor(F.col("words") / WORDS_A_STEP), F.lit(WIDEST_STEP))
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_clause) > step, F.lit(True)).cast("int")
+    joined = votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_clause))
+    spans = joined.groupBy("text_hash", "clause", "label", "words", "span").agg(
+        F.min("at").alias("first_word"), (F.max("at") + GRAM - 1).alias("last_word"), *(F.collect_set(c).alias(c) for c in ("at", "place"))
     )
-    share = F.least(F.col("matched") / F.least("words", F.lit(ENOUGH_WORDS)), F.lit(1.0))
-    return spans.withColumn("share", share).where(F.col("share") >= LEAST_SHARE).select("text_hash", "label", "first_word", "last_word", "share")
+    common = F.least(*(F.size(F.array_distinct(F.flatten(F.transform(c, lambda x: F.sequence(x, x + GRAM - 1))))) for c in ("at", "place")))
+    fit = 2 * common / (F.col("words") + F.col("last_word") - F.col("first_word") + 1)
+    return _best(spans.withColumn("fit", fit).where(F.col("fit") >= LEAST_FIT))
+
+
+def _best(spans: DataFrame) -> DataFrame:
+    """The spans without those that overlap a better one that stays."""
+    by_text = Window.partitionBy("text_hash").orderBy("first_word", "last_word", "clause")
+    reached = F.max("last_word").over(by_text.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
+    spans = spans.withColumn("heap", F.sum("apart").over(by_text.rowsBetween(Window.unboundedPreceding, 0)))
+    order = F.struct((-F.col("fit")).alias("misfit"), (-F.col("words")).alias("shortness"), "clause", "first_word", "last_word", "label", "fit")
+    heaps = spans.groupBy("text_hash", "heap").agg(F.array_sort(F.collect_list(order)).alias("spans"))
+    best = F.expr("""
+        aggregate(spans, slice(spans, 1, 0), (kept, x) -> if(
+            exists(kept, k -> k.first_word <= x.last_word AND x.first_word <= k.last_word), kept, concat(kept, array(x))))""")
+    return heaps.select("text_hash", F.explode(best).alias("x")).select("text_hash", "x.label", "x.first_word", "x.last_word", "x.fit")
 
 
 def license_labels(documents: DataFrame) -> DataFrame:
@@ -114,13 +116,13 @@ def license_labels(documents: DataFrame) -> DataFrame:
     ASCII. Returns ``n_words``, ``n_base`` (places of set phrases), ``first_word`` and
     ``last_word`` (of those places; else null), ``base_labels`` and ``labels`` (with those of
     notices; both distinct, sorted and joined by commas), and ``score``: 1 with a set phrase,
-    else the largest share of a notice. Null and empty texts have no words and no labels.
+    else the best fit of a clause. Null and empty texts have no words and no labels.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = notice_spans(texts).groupBy("text_hash").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    found = notice_spans(texts).groupBy("text_hash").agg(F.collect_set("label").alias("more"), F.max("fit").alias("fit"))
     rows = texts.select("doc_id", "text_hash", F.pandas_udf(phrase_places, BASE)("text").alias("base")).select("doc_id", "text_hash", "base.*")
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>"))))
-    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0)))
+    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("fit", F.lit(0.0)))
     return rows.join(found, "text_hash", "left").select(
         *("doc_id", "n_words", "n_base", "first_word", "last_word"),
         F.array_join("base_labels", ",").alias("base_labels"),

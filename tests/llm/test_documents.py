@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesync.llm import byte_pairs, decontamination, licenses, shards, token_counts
+from tablesync.llm.notices import CLAUSES
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -83,6 +84,33 @@ def test_license_phrases_and_notices(spark, odd_documents, no_documents):
     assert licenses.license_labels(odd_documents).count() == 8 and licenses.license_labels(no_documents).count() == 0
 
 
+def test_license_clauses_are_verified(spark):
+    # Made-up documents around clauses of real licenses.
+    mit, bsd = CLAUSES["mit"], CLAUSES["bsd"]
+    changed = bsd[4].replace("contributors", "authors").replace("particular", "special")
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "Visits are permitted provided that the following conditions are met: no dogs.": "",
+        f"{CLAUSES['boost'][1]} {CLAUSES['boost'][2]}": "boost",
+        f"Notes. {mit[0]} (the \"Software\"), {mit[1]}, and so on. {mit[2]}": "mit",
+        changed: "bsd",
+        f"{mit[2]} {bsd[0]}": "bsd,mit",
+        "Licensed under CC BY-SA 4.0. " + "All rights reserved. " * 2000: "all-rights-reserved,cc-by-sa",
+        " ".join(reversed(bsd[0].split())): "",
+        **{clause: f"gpl,{label}" if label == "lgpl" else label for label, clauses in CLAUSES.items() for clause in clauses},
+        **{clause: "agpl,gpl" for clause in CLAUSES["agpl"]},
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_labels(documents).collect()}
+    assert [(text, found[i]) for i, text in enumerate(texts)] == list(texts.items())
+
+
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = spark.range(4800).selectExpr("id AS doc_id", "'x' AS text", "if(id % 2 = 0, 'large', concat('s', id)) AS source")
+    found = shards.mixed_shards(rows, 24).join(rows, "doc_id").groupBy("shard").agg(F.count_if(F.col("source") == "large"), F.count("*")).collect()
+    assert all(total == 200 and 70 <= large <= 130 for _, large, total in found)
+
+
 def test_shards_are_even_and_hold_every_source(spark, tmp_path, odd_documents, no_documents):
     rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id % 50)) AS text", "if(id % 3 = 0, 'hot', concat('s', id % 5)) AS source")
     found = shards.mixed_shards(rows, 7, seed=3).join(rows.select("doc_id", "source"), "doc_id").collect()
