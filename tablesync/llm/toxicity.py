@@ -38,6 +38,8 @@ UNSPACED = "฀-໿က-႟ក-៿ぁ-ヿ㐀-䶿一-鿿\U00020000-\U0003ffff"
 
 RESULT = "score double, first_word array<int>, last_word array<int>, surprise array<double>"
 
+#: Numbers of harmless and toxic texts by fold.
+_TEXTS = [f"texts_{fold}_{toxic}" for fold in range(FOLDS) for toxic in (0, 1)]
 _PAIR = re.compile(f"(?=([{UNSPACED}]{{1,2}}))[{UNSPACED}]")
 
 
@@ -126,14 +128,14 @@ def _calibrated(surprises: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
 
 
 def _counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per fold and word the texts of each kind that hold it; then the words of all texts, and the texts."""
+    """Per word the texts of each fold and kind that hold it; then the words of all texts, and the texts."""
     found = np.zeros((FOLDS, 2, WORDS + 2), np.int64)
     for part in parts:
         for words, toxic, fold in zip(_words(part["text"]), part["toxic"], part["fold"], strict=True):
             found[fold, toxic, np.unique(words)] += 1
             found[fold, toxic, -2:] += [len(words), 1]
-    fold, toxic, word = np.nonzero(found)
-    yield pd.DataFrame({"fold": fold, "toxic": toxic, "word": word, "texts": found[fold, toxic, word]})
+    word = np.flatnonzero(found.any(axis=(0, 1)))
+    yield pd.DataFrame({"word": word} | dict(zip(_TEXTS, found.reshape(-1, WORDS + 2)[:, word], strict=True)))
 
 
 def fitted(labelled: DataFrame) -> Model | None:
@@ -144,10 +146,12 @@ def fitted(labelled: DataFrame) -> Model | None:
     text are in one fold.
     """
     labelled = labelled.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
-    sums = labelled.mapInPandas(_counted, "fold int, toxic int, word int, texts long").groupBy("fold", "toxic", "word")
-    rows = sums.agg(F.sum("texts").alias("texts")).toPandas()
+    parts = labelled.mapInPandas(_counted, ", ".join(["word int", *(f"{c} long" for c in _TEXTS)]))
+    rows = parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in _TEXTS))
+    # A word that no toxic text holds never counts as telling.
+    rows = rows.where(" + ".join(_TEXTS[1::2]) + " > 0").toPandas()
     counts = np.zeros((FOLDS, 2, WORDS + 2))
-    counts[rows["fold"], rows["toxic"], rows["word"]] = rows["texts"]
+    counts[:, :, rows["word"]] = rows[_TEXTS].to_numpy().T.reshape(FOLDS, 2, -1)
     total = counts.sum(axis=0)
     if not total[:, -1].all():
         return None
