@@ -53,7 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The token ids of all documents that every stage keeps."""
+    """The token ids of all documents that every stage keeps.
+
+    Texts that are null or without letters have no language and go first. Rows that repeat a
+    text count as near duplicates, of which one stays. Ids may be missing. An empty table gives
+    no rows.
+    """
     docs, kept = read(spark, folder, "documents"), new_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{kept}/{i}")
