@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 from heapq import merge
 from itertools import groupby
 from math import ceil, log2
@@ -32,23 +31,20 @@ from tablesync.llm.words import mixed, rolling, shingle_sets
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths of the union.
 SIMILAR_PERCENT = 80
-#: Keys of a document. Sets of up to two more shingles use all of theirs and miss no link; for
-#: longer ones at exactly 80 % similarity, the chance to share none is about 3e-12.
-KEYS = 64
-#: Share of all its keys, in hundredths, that a set needs to miss no link at any length. Of two sets
-#: with c shingles in common and d others, c >= 4d. Each of the others ends at most one stretch of
-#: under three common ones, so a whole triple starts within the first 3d of at least 5d shingles.
-EXACT_KEYS_PERCENT = 60
+#: Share of its keys, in hundredths, that a set needs to miss no link. Of two linked sets with c
+#: shingles in common and d others, c >= 4d. Each of the others ends at most one stretch of under
+#: three common ones, so a common triple starts within the first 3d of at least 5d shingles.
+KEYS_PERCENT = 60
 #: Shingles that one task searches at once; larger groups of candidates are split.
 TASK_SHINGLES = 4_000_000
 #: Weight of the merge against the probes when short lists are told from long ones.
 LIST_COST = 0.01
 
 
-def _keys(shingles: np.ndarray, exact: bool) -> np.ndarray:
+def _keys(shingles: np.ndarray) -> np.ndarray:
     """Hashes of neighbouring shingles in hash order: triples, and pairs too for the smallest sets."""
     pairs = rolling(shingles, 2) if len(shingles) <= SHINGLE_WORDS else shingles[:0]
-    most = max(KEYS, len(shingles) * EXACT_KEYS_PERCENT // 100 + 1) if exact else KEYS
+    most = len(shingles) * KEYS_PERCENT // 100 + 1
     return np.concatenate([rolling(shingles, 3)[:most], pairs]).view(np.int64)
 
 
@@ -57,9 +53,9 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles ^ np.uint64(len(shingles))).sum()], np.uint64)).view(np.int64)[0])
 
 
-def _described(parts: Iterator[pd.DataFrame], exact: bool) -> Iterator[pd.DataFrame]:
+def _described(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        rows = [(len(s), _fingerprint(s) if len(s) else None, _keys(s, exact)) for s in shingle_sets(part.pop("text"), SHINGLE_WORDS)]
+        rows = [(len(s), _fingerprint(s) if len(s) else None, _keys(s)) for s in shingle_sets(part.pop("text"), SHINGLE_WORDS)]
         yield pd.concat([part, pd.DataFrame(rows, part.index, ["n_shingles", "same", "keys"]).astype({"same": "Int64"})], axis=1)
 
 
@@ -193,7 +189,7 @@ def _rest_of_split_groups(sets: DataFrame, led: DataFrame) -> DataFrame:
     return dealt.select("group", "same", "leader", "shingles", F.least("part", "other").alias("task"), F.greatest("part", "other").alias("other_task"))
 
 
-def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
+def near_duplicates(documents: DataFrame) -> DataFrame:
     """Every document with its linked group.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored. A-Z count
@@ -204,15 +200,11 @@ def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
     whose smallest ids are equal. Null and empty texts, and texts of
     white space, have no shingles and are linked with nothing: their component is their own
     id. A row without an id belongs to the group of its text like any other.
-
-    Documents of over 66 shingles look for partners with 64 keys, which finds a link with a
-    chance of all but 3e-12. With ``exact``, they use as many as it takes to find every link
-    for certain. That stores and shuffles keys in proportion to the length of the texts.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     # Ids travel as text, because pandas rounds integers beside a missing one.
     described = texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
-        partial(_described, exact=exact), "doc_id string, text_hash long, n_shingles long, same long, keys array<long>"
+        _described, "doc_id string, text_hash long, n_shingles long, same long, keys array<long>"
     )
     described = kept(described.withColumn("doc_id", F.col("doc_id").cast("long")))
     linkable = described.where("same IS NOT NULL")

@@ -26,8 +26,8 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 150)}}
 
 
-@pytest.mark.parametrize(("task_shingles", "exact"), [(near_duplicates.TASK_SHINGLES, False), (400, False), (400, True)])
-def test_documents_against_all_pairs(spark, monkeypatch, task_shingles, exact):
+@pytest.mark.parametrize("task_shingles", [near_duplicates.TASK_SHINGLES, 400])
+def test_documents_against_all_pairs(spark, monkeypatch, task_shingles):
     monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", task_shingles)
     choice, texts = random.Random(2), []
     shared = " ".join(f"quoted{i}" for i in range(40))
@@ -46,19 +46,18 @@ def test_documents_against_all_pairs(spark, monkeypatch, task_shingles, exact):
     sets = [shingles(t) for t in texts]
     expected = components(len(texts), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
     documents = spark.createDataFrame([(i, t.upper() if i % 2 else t) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = near_duplicates.near_duplicates(documents, exact).orderBy("doc_id").collect()
+    found = near_duplicates.near_duplicates(documents).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), c) for s, c in zip(sets, expected, strict=True)]
     assert near_duplicates.without_near_duplicates(documents).count() == len(set(expected))
 
 
 @pytest.mark.parametrize("others", [2, 3, 20, 500])
-def test_exact_keys_meet_where_all_differences_come_first(others):
+def test_keys_meet_where_all_differences_come_first(others):
     # Every third shingle in hash order differs until all differences are used up.
     union = np.arange(5 * others, dtype=np.uint64) * np.uint64(10**15)
     different = np.isin(np.arange(5 * others), np.arange(others) * 3 + 2)
     for first, second in ((union, union[~different]), (union[~different], union)):
-        shared = np.intersect1d(near_duplicates._keys(first, True), near_duplicates._keys(second, True))
-        assert len(shared) and (others < 30 or not np.intersect1d(near_duplicates._keys(first, False), near_duplicates._keys(second, False)).size)
+        assert len(np.intersect1d(near_duplicates._keys(first), near_duplicates._keys(second)))
 
 
 def test_odd_documents(odd_documents, no_documents):
