@@ -102,7 +102,7 @@ def _hashed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield i, np.frombuffer(words, np.uint64)
         return
     for first, block in blocks(batch["text"].to_pylist()):
-        words = hashed_words(block, NOT_SPACE)
+        words = hashed_words(block, NOT_SPACE, exact=True)
         for i in np.flatnonzero(np.diff(words.bounds) >= WINDOW_WORDS).tolist():
             yield first + i, words.hashes[words.bounds[i] : words.bounds[i + 1]]
 

@@ -74,15 +74,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hashed_words(block: list[bytes], word_bytes: np.ndarray, longest: int | None = None) -> Words:
-    """Hashes of the words, A-Z read as a-z; with ``longest``, of each word's first bytes only."""
+def hashed_words(block: list[bytes], word_bytes: np.ndarray, longest: int | None = None, exact: bool = False) -> Words:
+    """Hashes of the words, A-Z read as a-z unless ``exact``; with ``longest``, of each word's first bytes only."""
     data = np.frombuffer(b" ".join(block) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(word_bytes[data].view(np.int8), prepend=0))
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts if longest is None else np.minimum(ends - starts, longest)
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    values = _FOLDED_VALUES[data[np.repeat(starts, lengths) + place]]
+    values = (_BYTE_VALUES if exact else _FOLDED_VALUES)[data[np.repeat(starts, lengths) + place]]
     values *= powers(_IN_WORD, int(lengths.max(initial=0)))[place]
     hashes = mixed(np.add.reduceat(values, first)) if len(starts) else np.zeros(0, np.uint64)
     sizes = np.fromiter(map(len, block), np.int64, len(block)) + 1

@@ -50,6 +50,14 @@ def test_removed_words_equal_the_plain_version(spark, monkeypatch, task_document
     assert sorted(found(documents)) == sorted(expected(rows))
 
 
+def test_passages_in_other_case_are_not_repeated(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (2, text.upper()), (3, text.replace("word30", "Word30")), (4, text)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r[2] for r in sorted(found(documents))] == [0, 0, 0, 60]
+    assert sorted(found(documents)) == sorted(expected(rows))
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert sorted(found(odd_documents)) == sorted(expected([(r.doc_id, r.text) for r in odd_documents.collect()]))
     assert found(no_documents) == []
