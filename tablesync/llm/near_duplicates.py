@@ -7,17 +7,14 @@ they share keys, while a passage that many unrelated documents quote is scattere
 order and shares none. Then each group of candidates is searched exactly with inverted
 lists (shingle to documents): the short lists of a document are merged, the long ones are
 only probed for documents that the short ones brought up, and a document with enough
-occurrences is linked.
+occurrences is linked. Long lists are stored as bits, so that a probe takes all of them at once.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from heapq import merge
-from itertools import groupby
-from math import ceil, log2
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -41,8 +38,8 @@ KEYS = 64
 EXACT_KEYS_PERCENT = 60
 #: Shingles that one task searches at once; larger groups of candidates are split.
 TASK_SHINGLES = 4_000_000
-#: Weight of the merge against the probes when short lists are told from long ones.
-LIST_COST = 0.01
+#: A list is long if it holds more than this part of the documents; a bit for each document then takes less room.
+LONG_LIST_SHARE = 64
 
 
 def _keys(shingles: np.ndarray, exact: bool) -> np.ndarray:
@@ -69,45 +66,54 @@ def required(size: int) -> int:
 
 
 class InvertedLists:
-    """Shingle to documents, searched for documents with enough of the wanted shingles."""
+    """Shingle to documents, searched for documents with enough of the wanted shingles.
+
+    Short lists are stored as lists, and long ones as one bit for each document that is left.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles, kind="stable")
-        owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        _, first, self.place = np.unique(shingles[order], return_index=True, return_inverse=True)
-        self.lists = np.split(owners, first[1:])
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        self.wanted = np.split(self.place[back], np.cumsum(self.sizes)[:-1])
+        owners = np.repeat(np.arange(len(sets)), self.sizes)
+        shingles, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        long = counts * LONG_LIST_SHARE > len(sets)
+        listed = ~long & (counts > 1)  # nobody else has the other ones
+        self.n_long = np.bincount(owners[long[place]], minlength=len(sets))
+        self.bits = np.zeros((len(sets), -(-int(long.sum()) // 64)), np.uint64)
+        column = (np.cumsum(long) - 1)[place]
+        of_long = long[place]
+        flags = np.left_shift(np.uint64(1), (column[of_long] % 64).astype(np.uint64))
+        np.bitwise_or.at(self.bits, (owners[of_long], column[of_long] // 64), flags)
+
+        of_listed = listed[place]
+        owners, place = owners[of_listed], (np.cumsum(listed) - 1)[place[of_listed]]
+        order = np.argsort(place, kind="stable")
+        self.lists = np.split(owners[order], np.cumsum(counts[listed])[:-1])
+        self.wanted = np.split(place, np.cumsum(np.bincount(owners, minlength=len(sets)))[:-1])
         self.left = np.ones(len(sets), bool)
-
-    def linked(self, query: int) -> list[int]:
-        """The documents still ``left`` that are similar to document ``query``."""
-        for i in self.wanted[query].tolist():
-            if len(x := self.lists[i]):
-                self.lists[i] = x[self.left[x]]  # what has left never comes back
-        lists = [x for i in self.wanted[query].tolist() if len(x := self.lists[i])]
-        size, least = int(self.sizes[query]), required(int(self.sizes[query]))
-        if len(lists) < least:
-            return []
-        lists.sort(key=len)
-        long = min(least - 1, int(least / (LIST_COST * log2(len(lists[-1]) + 1) + 1)))
-        short, long_lists = lists[: len(lists) - long], [x.tolist() for x in lists[len(lists) - long :]]
-        found = []
-        for other, hits in groupby(merge(*(x.tolist() for x in short))):
-            overlap = sum(1 for _ in hits)
-            if overlap < least - long:
-                continue
-            for rest, documents in zip(range(long, 0, -1), long_lists, strict=True):
-                if overlap + rest < least:
-                    break
-                at = bisect_left(documents, other)
-                overlap += at < len(documents) and documents[at] == other
-            if 100 * overlap >= SIMILAR_PERCENT * (size + int(self.sizes[other]) - overlap):
-                found.append(other)
-        return found
+        self.rows, self.left_bits = np.arange(len(sets)), self.bits
+
+    def leave(self, documents: np.ndarray) -> None:
+        """Documents that are not to be found any more."""
+        self.left[documents] = False
+        if 2 * np.count_nonzero(self.left[self.rows]) < len(self.rows):
+            self.rows = self.rows[self.left[self.rows]]
+            self.left_bits = self.bits[self.rows]
+
+    def linked(self, query: int) -> np.ndarray:
+        """The documents still left that are similar to document ``query``."""
+        size, least, n_long = int(self.sizes[query]), required(int(self.sizes[query])), int(self.n_long[query])
+        hits = [self.lists[i] for i in self.wanted[query].tolist()]
+        overlap = np.bincount(np.concatenate(hits), minlength=len(self.sizes)) if hits else np.zeros(len(self.sizes), np.int64)
+        used = np.flatnonzero(self.bits[query])
+        if n_long < least:  # only documents that the short lists brought up can have enough
+            others = np.flatnonzero(self.left & (overlap >= least - n_long))
+            bits = self.bits[others[:, None], used]
+        else:
+            others = self.rows
+            bits = self.left_bits if 2 * len(used) > self.bits.shape[1] else self.left_bits[:, used]
+            used = slice(None) if bits is self.left_bits else used
+        overlap = overlap[others] + np.bitwise_count(bits & self.bits[query, used]).sum(axis=1, dtype=np.int64)
+        return others[self.left[others] & (100 * overlap >= SIMILAR_PERCENT * (size + self.sizes[others] - overlap))]
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -116,11 +122,14 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     for first in range(len(sets)):
         if not index.left[first]:
             continue
-        index.left[first], waiting = False, [first]
+        index.leave(np.array([first]))
+        waiting = [first]
         while waiting and index.left.any():
-            for other in index.linked(waiting.pop()):
-                index.left[other], group[other] = False, first
-                waiting.append(other)
+            found = index.linked(waiting.pop())
+            if len(found):
+                index.leave(found)
+                group[found] = first
+                waiting += found.tolist()
     return group
 
 

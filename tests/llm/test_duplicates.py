@@ -1,6 +1,7 @@
 """Near-duplicate documents and vectors against all pairs compared one by one."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -95,3 +96,14 @@ def test_vectors_against_all_pairs(spark, monkeypatch):
     assert [(r.n_links, r.component_id) for r in found[:160]] == list(zip(links.sum(1) - 1, expected, strict=True))
     assert all(r.n_links == 0 and r.component_id == r.vec_id and r.kept for r in found[160:])
     assert vector_duplicates.vector_groups(table.limit(0)).count() == 0
+
+
+def test_many_alike_documents_without_links_are_searched_fast():
+    choice = np.random.default_rng(3)
+    common = choice.integers(1, 2**63, 150, dtype=np.uint64)
+    sets = [np.unique(np.r_[common[choice.random(150) < 0.87], choice.integers(1, 2**63, 20, dtype=np.uint64)]) for _ in range(1500)]
+    sets += sets[:2]
+    start = time.process_time()
+    groups = near_duplicates.linked_groups(sets).tolist()
+    assert time.process_time() - start < 10
+    assert groups == [*range(1500), 0, 1]
