@@ -5,9 +5,9 @@ or one bounded batch of ids (a sync in batches).
 
 Rewriting the whole store at every step would cost the store's size times the number
 of steps.  So the steps' change sets are computed
-once, by one distributed job, into a staging table partitioned by step.
-Committing step *k* moves that one partition folder into the applied-changes log.
-It is a single rename, so a step is either fully applied or not at all, and a
+once, by one distributed job, into a staging table that tells the step of each change.
+Steps commit in order.  Committing step *k* adds one line to the commit log, and changes count
+as soon as their step stands there: a step is either fully applied or not at all, and a
 commit moves no data.  A replay's steps carry an entry on their file, which appears with them
 (:func:`replay_progress`).  The store's state is the starting rows plus the applied
 changes, newest first: one aggregation.  A run that stops resumes after its last
@@ -19,8 +19,10 @@ target table once, at its end.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,36 +38,38 @@ REPLAY_ORDER = ("line_no",)
 BACKFILL_ORDER = ("delivered_at", "path", "line_no")
 
 
-def _publish_step(spark: SparkSession, staged: str, log: str, step: int) -> None:
-    """Commit one step: move its staged partition folder into the log, a single rename."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    source = jvm.org.apache.hadoop.fs.Path(f"{staged}/{STEP}={step}")
-    dest_root = jvm.org.apache.hadoop.fs.Path(log)
-    fs = source.getFileSystem(conf)
-    fs.mkdirs(dest_root)
-    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(f"{log}/{STEP}={step}")):
-        raise RuntimeError(f"could not commit step {step} of {staged}")
-
-
-def _step_folders(spark: SparkSession, root: str) -> list[int]:
-    """Step numbers of the ``step=<n>`` folders under ``root`` (one listing)."""
-    if not table_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{STEP}="
-    return [
-        int(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
-
+def _commit_log(spark: SparkSession, work: str):
+    """File system and folder of the commit log, which has a file of step numbers for each run.
 
-def committed_steps(spark: SparkSession, log: str) -> list[int]:
-    """Steps already committed to the log."""
-    return _step_folders(spark, log)
+    Local files are taken without checksums, which would hold back the last lines written.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{work}/commits")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        fs = fs.getRawFileSystem()
+    return fs, folder
+
+
+def last_committed(spark: SparkSession, work: str) -> int:
+    """The last committed step; -1 if there is none. Only the end of each log file is read."""
+    fs, folder = _commit_log(spark, work)
+    last = -1
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        stream = fs.open(status.getPath())
+        try:
+            stream.seek(max(0, status.getLen() - 64))
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        complete = text.split("\n")[:-1]  # a line without an end was never committed
+        last = max(last, int(complete[-1]) if complete else -1)
+    return last
+
+
+def _applied(spark: SparkSession, work: str) -> DataFrame:
+    """The staged rows of all committed steps."""
+    return read_rows(spark, f"{work}/staged_changes").where(F.col(STEP) <= last_committed(spark, work))
 
 
 def apply_in_steps(
@@ -84,41 +88,39 @@ def apply_in_steps(
 
     Within a step the greatest change by ``order`` wins per id.  Returns the number
     of steps committed by this call; ``stop_after`` ends the call after that many,
-    as an interrupted run would.  ``changes`` is not needed once they are staged.  Rows are
-    gathered by step before they are written, so a small step is one file, while a large
-    one is split over several tasks.
+    as an interrupted run would.  ``changes`` is not needed once they are staged.
     """
-    staged, log = f"{work}/staged_changes", f"{work}/applied_changes"
+    staged = f"{work}/staged_changes"
     if not table_exists(spark, f"{staged}/_SUCCESS"):
         per_step = keyed.one_row_per_key(
             changes, ["id", STEP], order, columns=["id", STEP, *order, *STAFF_COLUMNS[1:]]
         )
         if entries is not None:
             per_step = per_step.unionByName(entries, allowMissingColumns=True)
-        per_step.hint("rebalance", F.col(STEP)).write.mode("overwrite").partitionBy(STEP).parquet(staged)
-    done = committed_steps(spark, log)
-    steps = sorted(set(_step_folders(spark, staged)) | set(done))
-    last = max(done) if done else None
-    applied = 0
-    for step in steps:
-        if last is not None and step <= last:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        if before_commit:
-            before_commit(step)
-        _publish_step(spark, staged, log, step)
-        applied += 1
-    return applied
+        per_step.write.mode("overwrite").parquet(staged)
+    waiting = read_rows(spark, staged).where(F.col(STEP) > last_committed(spark, work)).select(F.col(STEP).cast("long"))
+    steps = waiting.distinct().orderBy(STEP).toArrow()[STEP].to_pylist()[:stop_after]
+    if not steps:
+        return 0
+    fs, folder = _commit_log(spark, work)
+    commits = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, uuid.uuid4().hex))
+    try:
+        for step in steps:
+            if before_commit:
+                before_commit(step)
+            commits.write(f"{step}\n".encode())
+            commits.hflush()
+    finally:
+        commits.close()
+    return len(steps)
 
 
 def state_after_steps(spark: SparkSession, start: DataFrame, work: str, order: Sequence[str]) -> DataFrame:
     """The store after the committed steps: each id's newest applied change, else its starting row."""
-    log = f"{work}/applied_changes"
     base = start.select(*STAFF_COLUMNS, F.lit(-1).cast("long").alias(STEP), *[F.lit(None).alias(o) for o in order])
-    if not table_exists(spark, log):
+    if last_committed(spark, work) < 0:
         return start.select(*STAFF_COLUMNS)
-    applied = read_rows(spark, log).where("id IS NOT NULL").select(*STAFF_COLUMNS, F.col(STEP).cast("long"), *order)
+    applied = _applied(spark, work).where("id IS NOT NULL").select(*STAFF_COLUMNS, F.col(STEP).cast("long"), *order)
     base = base.select(*STAFF_COLUMNS, STEP, *[F.col(o).cast(applied.schema[o].dataType) for o in order])
     return keyed.one_row_per_key(base.unionByName(applied), ["id"], [STEP, *order], columns=list(STAFF_COLUMNS))
 
@@ -172,13 +174,12 @@ def replay_progress(spark: SparkSession, files: DataFrame, work: str) -> DataFra
 
     ``records`` counts the records that a step upserted, repeated ids included.
     """
-    log = f"{work}/applied_changes"
-    done = committed_steps(spark, log)
-    following = file_steps(files).where(F.col(STEP) == max(done, default=0) + 1)
+    done = last_committed(spark, work)
+    following = file_steps(files).where(F.col(STEP) == max(done, 0) + 1)
     resume = following.select(F.col(STEP).cast("long"), "path", F.lit("resume").alias("status"), F.lit(0).cast("long").alias("records"))
-    if not done:
+    if done < 0:
         return resume
-    entries = read_rows(spark, log).where("entry IS NOT NULL")
+    entries = _applied(spark, work).where("entry IS NOT NULL")
     committed = entries.select(F.col(STEP).cast("long"), "entry.path", F.lit("committed").alias("status"), "entry.records")
     return committed.union(resume)
 
@@ -218,12 +219,12 @@ def sync_in_batches(
     """Upsert rule-abiding source rows into ``target`` in batches of at most ``batch_size`` ids.
 
     Rows breaking a target rule go to ``quarantine``; the others are reduced to one row per
-    id and staged by batch, all once.  Each batch then commits alone, by the rename that
-    moves it into the log in ``work``, so a restart goes on after the last committed batch.
+    id and staged by batch, all once.  Each batch then commits alone, by its line in the
+    commit log in ``work``, so a restart goes on after the last committed batch.
     At its end, a call merges the batches that the target lacks in a single commit, also those
     of an earlier call that broke off, so the target is not rewritten for each batch.  Returns the batches committed by this call.
     """
-    staged, log, merged = f"{work}/staged_changes", f"{work}/applied_changes", f"{work}/merged"
+    staged, merged = f"{work}/staged_changes", f"{work}/merged"
     changes = None
     if not table_exists(spark, f"{staged}/_SUCCESS"):
         tagged = source.select(*STAFF_COLUMNS).withColumn("broken_rules", broken_rules())
@@ -231,10 +232,10 @@ def sync_in_batches(
         good = keyed.one_row_per_key(tagged.where(F.size("broken_rules") == 0).drop("broken_rules"), ["id"])
         changes = in_batches(good, "id", batch_size).withColumnRenamed("batch", STEP)
     applied = apply_in_steps(spark, changes, work, (), stop_after)
-    last = max(committed_steps(spark, log), default=-1)
+    last = last_committed(spark, work)
     before = read_rows(spark, merged).agg(F.max("last_batch")).first()[0] if table_exists(spark, merged) else -1
     if last > before:
-        rows = read_rows(spark, log).where(F.col(STEP) > before).select(*STAFF_COLUMNS)
+        rows = _applied(spark, work).where(F.col(STEP) > before).select(*STAFF_COLUMNS)
         up_to = spark.createDataFrame([(last,)], "last_batch long")
         write_together(spark, [Write(keyed.merge_by_key(read_rows(spark, target), rows), target), Write(up_to, merged)])
     return applied

@@ -34,3 +34,19 @@ def test_progress_of_an_interrupted_replay(spark, tmp_path):
     assert progress() == [*committed, (4, "f4", "committed", 1)]
     state = stepwise.state_after_steps(spark, start, work, stepwise.REPLAY_ORDER)
     assert sorted((r.id, r.name) for r in state.collect()) == [(1, "c"), (2, "d")]
+
+
+def many_files(spark, count):
+    start = dt.datetime(2026, 1, 1)
+    files = [(f"f{i:04}", start.date(), start + dt.timedelta(minutes=i)) for i in range(count)]
+    rows = [(path, 1, i % 50, f"n{i}", None, None, None, None) for i, (path, *_) in enumerate(files)]
+    records = spark.createDataFrame(rows, "path string, line_no long, id long, name string, age long, city string, department string, salary long")
+    return records, spark.createDataFrame(files, "path string, export_date date, delivered_at timestamp")
+
+
+def test_stored_files_do_not_grow_with_the_steps(spark, tmp_path):
+    records, files = many_files(spark, 400)
+    assert stepwise.replay_files_in_order(spark, records, files, str(tmp_path / "work"), stop_after=150) == 150
+    assert stepwise.replay_files_in_order(spark, records, files, str(tmp_path / "work")) == 250
+    assert len([p for p in (tmp_path / "work").rglob("*")]) < 100
+    assert stepwise.replay_progress(spark, files, str(tmp_path / "work")).where("status = 'committed'").count() == 400
