@@ -50,3 +50,14 @@ def test_stored_files_do_not_grow_with_the_steps(spark, tmp_path):
     assert stepwise.replay_files_in_order(spark, records, files, str(tmp_path / "work")) == 250
     assert len([p for p in (tmp_path / "work").rglob("*")]) < 100
     assert stepwise.replay_progress(spark, files, str(tmp_path / "work")).where("status = 'committed'").count() == 400
+
+
+def test_a_commit_that_broke_off_does_not_count(spark, tmp_path):
+    records, files = many_files(spark, 123)
+    work, start = tmp_path / "work", spark.createDataFrame([], STAFF)
+    assert stepwise.replay_files_in_order(spark, records, files, str(work), stop_after=11) == 11
+    (work / "commits" / "broken-off").write_text("11\n12")
+    assert stepwise.last_committed(spark, str(work)) == 11
+    assert stepwise.replay_files_in_order(spark, records, files, str(work)) == 112
+    state = stepwise.state_after_steps(spark, start, str(work), stepwise.REPLAY_ORDER)
+    assert {r.id: r.name for r in state.collect()} == {i % 50: f"n{i}" for i in range(123)}
