@@ -30,17 +30,23 @@ def monthly_versions(
 
     ``records`` are dated staff records with an id. A version is ``start`` updated by everything
     delivered up to its month's end, the newest business day winning. The table ``newest`` holds each
-    id's winning record so far, so a month only reads its own records. After each month,
+    id's winning record so far, so a month only reads its own records, of which the newest per id and month are found once. After each month,
     all but the newest ``keep`` versions are removed. Returns the months whose versions are left, newest first.
     """
     months = [r.month for r in files.select(month_of(F.col("delivered_at")).alias("month")).distinct().orderBy("month").collect()]
-    for i, month in enumerate(months):
-        arrived = records.where(month_of(F.col("delivered_at")) == F.lit(month)).select("id", *_ORDER, *VALUE_COLUMNS)
-        if i:
-            arrived = read_rows(spark, newest).unionByName(arrived)
-        winners = one_row_per_key(arrived, ["id"], _ORDER)
-        merged = merge_by_key(start.select(*STAFF_COLUMNS), winners.select(*STAFF_COLUMNS))
-        write_together(spark, [Write(merged, target), Write(winners, newest)])
-        remove_old_versions(spark, target, keep)
-        remove_old_versions(spark, newest)
+    dated = records.select("id", *_ORDER, *VALUE_COLUMNS, month_of(F.col("delivered_at")).alias("month"))
+    by_month = one_row_per_key(dated, ["month", "id"], _ORDER).persist()
+    try:
+        for i, month in enumerate(months):
+            arrived = by_month.where(F.col("month") == F.lit(month)).select("id", *_ORDER, *VALUE_COLUMNS)
+            if i:
+                arrived = read_rows(spark, newest).unionByName(arrived)
+            winners = one_row_per_key(arrived, ["id"], _ORDER).persist()
+            merged = merge_by_key(start.select(*STAFF_COLUMNS), winners.select(*STAFF_COLUMNS))
+            write_together(spark, [Write(merged, target), Write(winners, newest)])
+            winners.unpersist()
+            remove_old_versions(spark, target, keep)
+            remove_old_versions(spark, newest)
+    finally:
+        by_month.unpersist()
     return months[::-1][:keep]

@@ -26,3 +26,18 @@ def test_newest_versions_equal_the_plain_version(spark, tmp_path):
             state[r[0]] = r[:6]
         assert {r.id: tuple(r) for r in read_rows(spark, target, versions_back=back).collect()} == state
     assert len(list((tmp_path / "store" / "_versions").glob("rows-*"))) == 3
+
+
+def test_records_are_read_once_for_all_months(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, "n", 1, "c", "d", 1, "f", dt.date(2026, 1 + i % 6, 1), dt.datetime(2026, 1 + i % 6, 2), i) for i in range(60)]
+    records = spark.createDataFrame(rows, f"{STAFF}, path string, export_date date, delivered_at timestamp, line_no long")
+    start = spark.createDataFrame([], STAFF)
+    monthly_versions(spark, records.mapInArrow(count, records.schema), records, start, str(tmp_path / "store"), str(tmp_path / "newest"))
+    assert read.value == 60
