@@ -72,6 +72,10 @@ def _applied(spark: SparkSession, work: str) -> DataFrame:
     return read_rows(spark, f"{work}/staged_changes").where(F.col(STEP) <= last_committed(spark, work))
 
 
+#: Commits that share one write to the log.
+STEPS_PER_FLUSH = 500
+
+
 def apply_in_steps(
     spark: SparkSession,
     changes: DataFrame | None,
@@ -86,6 +90,9 @@ def apply_in_steps(
     ``entries`` adds one row of ``step`` and ``entry`` to each step, also to those without
     changes, and is committed with it. ``before_commit`` is called with each step when all but its commit is done.
 
+    Each step is committed by a line of its own. Steps that are ready share the write of their lines, which appear in
+    order: a stop leaves all steps committed up to some step, and none after it.
+
     Within a step the greatest change by ``order`` wins per id.  Returns the number
     of steps committed by this call; ``stop_after`` ends the call after that many,
     as an interrupted run would.  ``changes`` is not needed once they are staged.
@@ -104,13 +111,22 @@ def apply_in_steps(
         return 0
     fs, folder = _commit_log(spark, work)
     commits = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, uuid.uuid4().hex))
+    ready: list[int] = []
+
+    def commit() -> None:
+        commits.write("".join(f"{step}\n" for step in ready).encode())
+        commits.hflush()
+        ready.clear()
+
     try:
         for step in steps:
             if before_commit:
                 before_commit(step)
-            commits.write(f"{step}\n".encode())
-            commits.hflush()
+            ready.append(step)
+            if len(ready) == STEPS_PER_FLUSH:
+                commit()
     finally:
+        commit()
         commits.close()
     return len(steps)
 

@@ -61,3 +61,36 @@ def test_a_commit_that_broke_off_does_not_count(spark, tmp_path):
     assert stepwise.replay_files_in_order(spark, records, files, str(work)) == 112
     state = stepwise.state_after_steps(spark, start, str(work), stepwise.REPLAY_ORDER)
     assert {r.id: r.name for r in state.collect()} == {i % 50: f"n{i}" for i in range(123)}
+
+
+def test_ready_steps_share_a_write(spark, tmp_path, monkeypatch):
+    records, files = many_files(spark, 60)
+    work, usual, flushes = str(tmp_path / "work"), stepwise._commit_log, []
+
+    class Log:
+        """Counts how often the log is flushed."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def create(self, path):
+            return Log(self.inner.create(path))
+
+        def hflush(self):
+            flushes.append(stepwise.last_committed(spark, work))
+            self.inner.hflush()
+
+    monkeypatch.setattr(stepwise, "_commit_log", lambda *a: (Log(usual(*a)[0]), usual(*a)[1]))
+    monkeypatch.setattr(stepwise, "STEPS_PER_FLUSH", 25)
+
+    def stop(step):
+        if step == 58:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        stepwise.replay_files_in_order(spark, records, files, work, before_commit=stop)
+    assert len(flushes) == 3
+    assert stepwise.last_committed(spark, work) == 57
