@@ -1,6 +1,9 @@
 """Folders of many small files are read in few tasks, and typed CSV files in one pass."""
 
+import gzip
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablesync.sources import files
 
@@ -25,7 +28,8 @@ def test_first_lines_go_without_a_second_pass(spark, folder):
     assert sorted(r.id for r in rows.collect()) == list(range(1500))
 
 
-def test_first_line_of_a_file_in_several_splits(spark, tmp_path):
+def test_first_line_of_a_file_in_several_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 0)
     for name in "ab":
         (tmp_path / name).write_text("id,name\n" + "".join(f"{i},{'x' * 50}\n" for i in range(2000)))
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -34,3 +38,22 @@ def test_first_line_of_a_file_in_several_splits(spark, tmp_path):
         assert sorted(r.id for r in files.read_csv_typed(spark, str(tmp_path)).collect()) == sorted([*range(2000)] * 2)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_whole_files_give_the_lines_of_sparks_reader(spark, tmp_path, monkeypatch):
+    # Made-up contents: all line ends, byte-order marks at the start and elsewhere, bytes that are no UTF-8.
+    mark = b"\xef\xbb\xbf"
+    contents = [b"", b"\n", mark, mark + b"\n", mark + mark + b"x", b"a\r\nb\rc\n\nd", b"\r\r\n", b"\xff\xfe\x80\nz\xc3\xa9\n",
+                b"a\x0bb\x0cc\x1c\xc2\x85d\n" + mark + b"e", b"long\n" * 100]
+    for i, content in enumerate(contents):
+        (tmp_path / f"{i} +%.txt").write_bytes(content)
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 400)
+
+    def rows(lines):
+        return sorted(tuple(r) for r in lines.select("path", F.hex(F.col("value").cast("binary"))).collect())
+
+    lines = files.read_text_lines(spark, str(tmp_path / "[0-8]*"))
+    assert "format: text" not in lines._jdf.queryExecution().toString().lower()
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
+    usual = spark.read.text(str(tmp_path)).select(F.col("_metadata.file_path").alias("path"), "value")
+    assert rows(files.read_text_lines(spark, str(tmp_path))) == rows(usual)
