@@ -134,3 +134,23 @@ def test_a_late_file_with_an_old_date_is_read(spark, tmp_path):
     os.utime(os.path.join(folder, "late.csv"), (before, before))
     ingest.stream_lenient_ingest(spark, folder, target, cp)
     assert sorted(r.id for r in read_rows(spark, target).collect()) == [1, 2]
+
+
+def test_keyed_stream_reads_its_files_once_and_keeps_their_order(spark, tmp_path):
+    import datetime as dt
+
+    folder, changes, cp = (str(tmp_path / n) for n in ("in", "changes", "cp"))
+    # Made-up export lines over many 1 KB splits; ids repeat, and the last line of each counts.
+    _write(folder, "a.csv", "".join(f"{i % 7},n{i},30,c,d,{i}\n" for i in range(1000)))
+    manifest = spark.createDataFrame([("a.csv", dt.date(2025, 1, 1), dt.datetime(2025, 1, 2))],
+                                     "path string, export_date date, delivered_at timestamp")
+    start = spark.createDataFrame([], "id long, name string, age long, city string, department string, salary long")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        query = ingest.stream_upsert_keyed(spark, folder, manifest, changes, cp)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1000
+    got = {r.id: r.name for r in ingest.keyed_state(spark, start, changes).collect()}
+    assert got == {i % 7: f"n{i}" for i in range(993, 1000)}
