@@ -57,3 +57,23 @@ def test_whole_files_give_the_lines_of_sparks_reader(spark, tmp_path, monkeypatc
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
     usual = spark.read.text(str(tmp_path)).select(F.col("_metadata.file_path").alias("path"), "value")
     assert rows(files.read_text_lines(spark, str(tmp_path))) == rows(usual)
+
+
+def test_driver_holds_no_list_of_small_files(spark, folder):
+    lines = files.read_text_lines(spark, folder)
+    assert lines.inputFiles() == []
+    assert lines.select("path").distinct().count() == 1500
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+def test_local_folder_gives_the_paths_and_lines_of_sparks_reader(spark, tmp_path, monkeypatch, whole_bytes):
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", whole_bytes)
+    inner = tmp_path / "a é" / "k=1"
+    inner.mkdir(parents=True)
+    for name in ("p%q.csv", "[z]{1}.csv", "r+s t.csv", "_k=1", "_left_out", ".left_out"):
+        for place in (tmp_path, inner):
+            (place / name).write_text("\ufeffid\r\n1,x\ry\n\n", encoding="utf-8", newline="")
+    for base in (None, str(tmp_path), str(inner)):
+        found, expected = (files.read_text_lines(spark, p, base=base) for p in (str(tmp_path), [str(tmp_path)]))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+        assert found.count() == 8 * 4
