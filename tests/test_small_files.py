@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.sources import files
+from tablesync.streaming import ingest
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,11 @@ def test_local_folder_gives_the_paths_and_lines_of_sparks_reader(spark, tmp_path
         found, expected = (files.read_text_lines(spark, p, base=base) for p in (str(tmp_path), [str(tmp_path)]))
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
         assert found.count() == 8 * 4
+
+
+def test_stream_looks_up_files_in_few_tasks(spark, folder, tmp_path):
+    query = ingest.stream_lenient_ingest(spark, folder, str(tmp_path / "records"), str(tmp_path / "checkpoint"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= files.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
